@@ -60,7 +60,7 @@ def recent_flag(month: str | Column, since: int = RECENT_MONTH) -> Column:
 
 def month_offset(text: str | Column) -> Column:
     """Month offset from text or a number, truncated toward zero; junk gives null."""
-    return F.try_cast(F.try_cast(col_(text).cast("string"), "double"), "int")
+    return col_(text).cast("string").try_cast("double").try_cast("int")
 
 
 def decision(prediction: str | Column) -> Column:
