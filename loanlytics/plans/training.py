@@ -17,7 +17,7 @@ from loanlytics.operators import encoding as E
 from loanlytics.operators import metrics as MT
 from loanlytics.operators import models as M
 from loanlytics.operators import sampling as S
-from loanlytics.plans.applicant_tables import modelling_rows
+from loanlytics.plans.applicant_tables import MODELLING_ROWS_SQL, modelling_rows
 from loanlytics.schemas import CORE_FEATURES, CORE_SHORT_NAMES
 from loanlytics.sources.sinks import write_parquet
 from loanlytics.sources.workspace import job_path
@@ -381,3 +381,45 @@ def published_scaler(spark: SparkSession, data_dir: str) -> PipelineModel:
     except Exception:
         prepare_training_sets(spark, data_dir)
         return PipelineModel.load(path)
+
+
+# Reference SQL (DuckDB) for the splits, folds and scaler statistics above.
+
+
+def _unit_hash_sql(text: str) -> str:
+    return f"(CAST('0x' || substr(md5({text}), 1, 8) AS BIGINT) / 4294967296.0)"
+
+
+_SPLIT_HASH = _unit_hash_sql("'42:' || CAST(id AS VARCHAR)")
+_FOLD_HASH = _unit_hash_sql("'fold:42:' || CAST(id AS VARCHAR)")
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT id, CASE WHEN {_SPLIT_HASH} < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM ({MODELLING_ROWS_SQL})
+"""
+
+_EXACT_SPLIT_ROWS_SQL = f"""
+SELECT *, CASE WHEN row_number() OVER (ORDER BY {_SPLIT_HASH}, id) <= ceil(0.3 * count(*) OVER ())
+               THEN 'test' ELSE 'train' END AS split
+FROM ({MODELLING_ROWS_SQL})
+"""
+
+SPLIT_EXACT_SQL = f"SELECT id, split FROM ({_EXACT_SPLIT_ROWS_SQL})"
+
+ASSIGN_FOLDS_SQL = f"""
+SELECT id, CAST((row_number() OVER (ORDER BY {_FOLD_HASH}, id) - 1) % 5 AS INTEGER) AS fold
+FROM ({_EXACT_SPLIT_ROWS_SQL}) WHERE split = 'train'
+"""
+
+ASSIGN_STRATIFIED_FOLDS_SQL = f"""
+SELECT id, label,
+       CAST((row_number() OVER (PARTITION BY label ORDER BY {_FOLD_HASH}, id) - 1) % 5 AS INTEGER) AS fold
+FROM ({_EXACT_SPLIT_ROWS_SQL}) WHERE split = 'train'
+"""
+
+SCALE_WITHOUT_CENTERING_SQL = f"WITH t AS ({MODELLING_ROWS_SQL}) SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, {i + 1} AS position, count(*) AS n, stddev_samp({c}) AS std, "
+    f"CASE WHEN stddev_samp({c}) > 0 THEN 1 / stddev_samp({c}) ELSE 0.0 END AS factor "
+    f"FROM t WHERE {_SPLIT_HASH} < 0.7"
+    for i, c in enumerate(CORE_FEATURES)
+) + ")"
