@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlytics.operators import decisions as D
-from loanlytics.schemas import DECISION_LOG_SCHEMA
 from loanlytics.sources import tables
 from loanlytics.sources.sinks import write_parquet
 from loanlytics.sources.workspace import job_path
@@ -121,5 +120,77 @@ def approval_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("approval_rate", F.col("n_approved") / F.col("n_requests"))
 
 
-def log_schema():
-    return DECISION_LOG_SCHEMA
+
+# Reference SQL (DuckDB) for the log views above and for the stream jobs'
+# results, which equal these batch computations over the whole table.
+
+SEARCH_DECISION_LOG_SQL = """
+SELECT log_id, request_id, logged_at, input_data.id AS id, input_data.amt_income_total AS amt_income_total,
+       prediction
+FROM decision_log
+WHERE logged_at >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND logged_at < TIMESTAMPTZ '2026-02-08 00:00:00+00'
+  AND prediction = 'Rejected' AND input_data.name_income_type = 'Working'
+"""
+
+DECISION_COUNTS_HOURLY_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, logged_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, logged_at) + INTERVAL 1 HOUR AS window_end,
+       prediction, count(*) AS n_docs, count(DISTINCT request_id) AS n_requests
+FROM decision_log GROUP BY 1, 2, 3
+"""
+
+DECISION_COUNTS_STREAM_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, logged_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, logged_at) + INTERVAL 1 HOUR AS window_end,
+       prediction, count(*) AS n_docs
+FROM decision_log GROUP BY 1, 2, 3
+"""
+
+LATEST_DECISION_PER_APPLICANT_SQL = """
+SELECT id, n_docs, n_requests, log_id, logged_at, prediction FROM (
+  SELECT input_data.id AS id, count(*) OVER w AS n_docs, log_id, logged_at, prediction,
+         row_number() OVER (PARTITION BY input_data.id ORDER BY logged_at DESC, log_id DESC) AS rn,
+         (SELECT count(DISTINCT request_id) FROM decision_log d2 WHERE d2.input_data.id = d.input_data.id)
+             AS n_requests
+  FROM decision_log d WHERE input_data.id IS NOT NULL
+  WINDOW w AS (PARTITION BY input_data.id))
+WHERE rn = 1
+"""
+
+_LATEST_PER_REQUEST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY logged_at DESC, log_id DESC) AS rn
+  FROM decision_log)
+WHERE rn = 1
+"""
+
+APPROVAL_RATE_BY_SEGMENT_SQL = f"""
+SELECT CAST(logged_at AS DATE) AS day, input_data.name_income_type AS name_income_type,
+       count(*) AS n_requests, count(*) FILTER (prediction = 'Approved') AS n_approved,
+       count(*) FILTER (prediction = 'Approved') / count(*) AS approval_rate
+FROM ({_LATEST_PER_REQUEST_SQL}) GROUP BY 1, 2
+"""
+
+REQUEST_VOLUME_STREAM_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, received_at) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, received_at) + INTERVAL 15 MINUTE AS window_end,
+       count(*) AS n_rows, count(DISTINCT request_id) AS n_requests
+FROM scoring_requests GROUP BY 1, 2
+"""
+
+APPROVAL_RATE_SLIDING_STREAM_SQL = """
+WITH w AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, logged_at) - k * INTERVAL 15 MINUTE AS window_start, prediction
+  FROM decision_log, range(4) AS r(k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_docs,
+       count(*) FILTER (prediction = 'Approved') AS n_approved,
+       count(*) FILTER (prediction = 'Approved') / count(*) AS approval_rate
+FROM w GROUP BY 1, 2
+"""
+
+DEDUPE_REQUEST_STREAM_SQL = """
+SELECT request_id, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       count(*) AS deliveries, count(DISTINCT body) AS n_bodies,
+       arg_min(body, (received_at, body)) AS body
+FROM scoring_requests GROUP BY request_id
+"""
