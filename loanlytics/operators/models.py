@@ -59,7 +59,7 @@ def logistic(features: str, label: str = "label", reg_param: float = 0.0, elasti
 
 
 def penalised_logistic(features: str, n_rows: int, c: float = 1.0, penalty: str = "l2",
-                       label: str = "label", max_iter: int = 1000) -> LogisticRegression:
+                       label: str = "label", max_iter: int = 1000, tol: float = 1e-12) -> LogisticRegression:
     """Logistic regression minimising summed log loss + ||w||^2 / (2C) (l2) or ||w||_1 / C (l1).
 
     MLlib minimises the *mean* log loss plus ``regParam`` times the penalty,
@@ -74,7 +74,7 @@ def penalised_logistic(features: str, n_rows: int, c: float = 1.0, penalty: str
         reg_param=1.0 / (c * n_rows),
         elastic_net=1.0 if penalty == "l1" else 0.0,
         max_iter=max_iter,
-        tol=1e-12,
+        tol=tol,
         standardization=False,
     )
 

@@ -131,7 +131,12 @@ def fit_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_score(estimator, train: DataFrame, test: DataFrame, save_to: str | None = None) -> DataFrame:
-    model = estimator.fit(train)
+    """Fits on cached training rows, releases them, and returns the scored test rows."""
+    train = train.cache()
+    try:
+        model = estimator.fit(train)
+    finally:
+        train.unpersist()
     if save_to:
         model.write().overwrite().save(save_to)
     return M.positive_probability(model.transform(test), ["id", "label"])
@@ -147,13 +152,13 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_deep_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """500 deep trees on z-scored train rows, scoring the test rows."""
     train, test = _train_test(standardize_features(spark, data_dir), "z_features")
-    return _fit_and_score(M.deep_forest("_x", "_label_d"), train.cache(), test)
+    return _fit_and_score(M.deep_forest("_x", "_label_d"), train, test)
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (100 rounds, depth 6, step 0.3) on z-scored train rows."""
     train, test = _train_test(standardize_features(spark, data_dir), "z_features")
-    return _fit_and_score(M.boosted("_x", "_label_d"), train.cache(), test)
+    return _fit_and_score(M.boosted("_x", "_label_d"), train, test)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,45 +188,68 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cross-validation
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def _fit_input(df: DataFrame, n_rows: int) -> DataFrame:
+    """Cached fit input with partitions sized to the data (about 200k rows each).
+
+    Iterative solvers run one Spark job per iteration, so a small training
+    set spread over many partitions pays task overhead on every iteration,
+    while a large one keeps one partition per 200k rows of parallelism.
+    """
+    parts = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
+    return df.repartition(parts).cache()
+
+
 def _fold_fits(train: DataFrame, columns: list[str], folds: int, candidates: list[tuple[float, str]],
-               parallelism: int = 4) -> DataFrame:
+               out_path: str, parallelism: int = 8, tol: float = 1e-6) -> DataFrame:
     """Scores every held-out fold with every candidate; z-scores fitted per fold.
 
-    Returns (c, penalty, fold, id, label, probability). Fits for one fold
-    run concurrently from a small thread pool, as MLlib's own tuning does.
+    Writes (c, penalty, fold, id, label, probability) to ``out_path`` and
+    returns it. All (fold, candidate) fits are submitted to one small
+    thread pool, as MLlib's own tuning does, so slow fits overlap; cached
+    fold inputs are released afterwards.
     """
-    parts = []
+    prepared = []
+    cached = []
     for f in range(folds):
         fitting = train.where(F.col("fold") != f)
         held = train.where(F.col("fold") == f)
         stats = E.fit_population_stats(fitting, columns)
         fz = E.apply_population_z(fitting, stats, columns, keep=["id", "label"], as_array="_z")
         hz = E.apply_population_z(held, stats, columns, keep=["id", "label"], as_array="_z")
-        fz = M.with_double_label(M.with_vector(fz, "_z", "_x")).cache()
+        fz = M.with_double_label(M.with_vector(fz, "_z", "_x"))
         hz = M.with_double_label(M.with_vector(hz, "_z", "_x")).cache()
         n_fit = fz.count()
-
-        def run(cand, fz=fz, hz=hz, n_fit=n_fit, f=f):
-            c, pen = cand
-            model = M.penalised_logistic("_x", n_fit, c, pen, "_label_d").fit(fz)
-            return M.positive_probability(model.transform(hz), ["id", "label"]).select(
-                F.lit(c).alias("c"), F.lit(pen).alias("penalty"), F.lit(f).alias("fold"),
-                "id", "label", "probability")
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            parts.extend(pool.map(run, candidates))
+        fz = _fit_input(fz, n_fit)
+        cached += [fz, hz]
+        prepared.append((f, fz, hz, n_fit))
+
+    def run(task):
+        (f, fz, hz, n_fit), (c, pen) = task
+        model = M.penalised_logistic("_x", n_fit, c, pen, "_label_d", tol=tol).fit(fz)
+        return M.positive_probability(model.transform(hz), ["id", "label"]).select(
+            F.lit(c).alias("c"), F.lit(pen).alias("penalty"), F.lit(f).alias("fold"),
+            "id", "label", "probability")
+
+    tasks = [(p, cand) for p in prepared for cand in candidates]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        parts = list(pool.map(run, tasks))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    written = write_parquet(out, out_path)
+    for df in cached:
+        df.unpersist()
+    return written
 
 
 def cross_validate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold ROC area of the L2 logistic regression, per fold and on average."""
     train = S.assign_folds(_exact_split_rows(spark, data_dir).where(F.col("split") == "train"), "id", 5)
     train = write_parquet(train, job_path(spark, data_dir, "cross_validate", "folds"))
-    scored = _fold_fits(train, CORE_FEATURES, 5, [(1.0, "l2")])
-    scored = write_parquet(scored, job_path(spark, data_dir, "cross_validate", "scored"))
+    scored = _fold_fits(train, CORE_FEATURES, 5, [(1.0, "l2")], job_path(spark, data_dir, "cross_validate", "scored"))
     auc = MT.roc_auc_score(scored, "probability", "label", ["fold"])
     sizes = train.groupBy("fold").agg(F.count(F.lit(1)).alias("n_valid"))
     total = train.agg(F.count(F.lit(1)).alias("_n"))
@@ -255,8 +283,7 @@ def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     train = S.assign_folds(rows.where(F.col("split") == "train"), "id", 5, stratify="label")
     train = write_parquet(train, job_path(spark, data_dir, "grid_search", "folds"))
     candidates = [(c, p) for c in GRID_C for p in GRID_PENALTIES]
-    scored = write_parquet(_fold_fits(train, columns, 5, candidates),
-                           job_path(spark, data_dir, "grid_search", "scored"))
+    scored = _fold_fits(train, columns, 5, candidates, job_path(spark, data_dir, "grid_search", "scored"))
     auc = MT.roc_auc_score(scored, "probability", "label", ["c", "penalty", "fold"])
     means = auc.groupBy("c", "penalty").agg(F.avg("auc").alias("mean_auc"))
     order = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("c"), F.col("penalty"))
