@@ -45,12 +45,13 @@ def applicant_derived_columns(dedup: DataFrame) -> DataFrame:
     )
 
 
-def labelled_applicants(dedup: DataFrame, credit: DataFrame) -> DataFrame:
+def labelled_applicants(dedup: DataFrame, credit: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Label and the six core features of every applicant with a usable history.
 
     The history is aggregated once per id; both inputs of the join then hold
     one row per id and arrive hash-partitioned on it, so the join adds no
-    shuffle of its own and no key can be skewed.
+    shuffle of its own and no key can be skewed. ``extra`` application
+    columns are carried along for reports that need them.
     """
     stats = history_stats(credit).where(is_rated("modal_status"))
     joined = dedup.join(stats, "id", "inner")
@@ -58,6 +59,7 @@ def labelled_applicants(dedup: DataFrame, credit: DataFrame) -> DataFrame:
         "id",
         status_label("modal_status").alias("label"),
         *core_feature_columns(),
+        *(extra or []),
     )
 
 

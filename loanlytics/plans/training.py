@@ -115,16 +115,19 @@ def _train_test(df: DataFrame, array_col: str) -> tuple[DataFrame, DataFrame]:
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregularised logistic regression on the scaled training features."""
     train, _ = _train_test(prepare_training_sets(spark, data_dir), "scaled_features")
+    train = _fit_input(train, train.count())
     model = M.logistic("_x", "_label_d", max_iter=100).fit(train)
+    train.unpersist()
     return M.coefficient_table(spark, model, CORE_FEATURES)
 
 
 def fit_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1) on z-scored training features."""
     train, _ = _train_test(standardize_features(spark, data_dir), "z_features")
-    train = train.cache()
+    n = train.count()
+    train = _fit_input(train, n)
     try:
-        model = M.penalised_logistic("_x", train.count(), 1.0, "l2", "_label_d").fit(train)
+        model = M.penalised_logistic("_x", n, 1.0, "l2", "_label_d").fit(train)
     finally:
         train.unpersist()
     return M.coefficient_table(spark, model, CORE_FEATURES)
@@ -132,7 +135,7 @@ def fit_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_score(estimator, train: DataFrame, test: DataFrame, save_to: str | None = None) -> DataFrame:
     """Fits on cached training rows, releases them, and returns the scored test rows."""
-    train = train.cache()
+    train = _fit_input(train, train.count())
     try:
         model = estimator.fit(train)
     finally:
@@ -165,8 +168,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy and hard-label ROC area of four classifiers on one split."""
     z = write_parquet(standardize_features(spark, data_dir), job_path(spark, data_dir, "compare_models", "z"))
     train, test = _train_test(z, "z_features")
-    train = train.cache()
     n_train = train.count()
+    train = _fit_input(train, n_train)
     candidates = {
         "logistic_l2": M.penalised_logistic("_x", n_train, 1.0, "l2", "_label_d"),
         "forest": M.forest("_x", "_label_d"),
@@ -188,18 +191,22 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cross-validation
 
 
-ROWS_PER_FIT_PARTITION = 200_000
+MIN_ROWS_PER_FIT_PARTITION = 5_000
+MAX_ROWS_PER_FIT_PARTITION = 200_000
 
 
 def _fit_input(df: DataFrame, n_rows: int) -> DataFrame:
-    """Cached fit input with partitions sized to the data (about 200k rows each).
+    """Cached fit input with partitions sized to the data.
 
-    Iterative solvers run one Spark job per iteration, so a small training
-    set spread over many partitions pays task overhead on every iteration,
-    while a large one keeps one partition per 200k rows of parallelism.
+    Iterative solvers run one Spark job per iteration (or tree level), so a
+    small training set spread thin pays task overhead on every iteration:
+    partitions hold at least 5k rows. Up to one partition per core is used
+    while that holds, and beyond that one partition per 200k rows.
     """
-    parts = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
-    return df.repartition(parts).cache()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = -(-n_rows // MIN_ROWS_PER_FIT_PARTITION)
+    ceiling = max(cores, -(-n_rows // MAX_ROWS_PER_FIT_PARTITION))
+    return df.repartition(max(1, min(wanted, ceiling))).cache()
 
 
 def _fold_fits(train: DataFrame, columns: list[str], folds: int, candidates: list[tuple[float, str]],
@@ -301,10 +308,12 @@ def _refit_best(spark, data_dir, rows, columns, c, penalty) -> None:
     test = rows.where(F.col("split") == "test")
     stats = E.fit_population_stats(train, columns)
     tz = M.with_double_label(M.with_vector(
-        E.apply_population_z(train, stats, columns, ["id", "label"], "_z"), "_z", "_x")).cache()
+        E.apply_population_z(train, stats, columns, ["id", "label"], "_z"), "_z", "_x"))
+    n = tz.count()
+    tz = _fit_input(tz, n)
     hz = M.with_double_label(M.with_vector(
         E.apply_population_z(test, stats, columns, ["id", "label"], "_z"), "_z", "_x"))
-    model = M.penalised_logistic("_x", tz.count(), c, penalty, "_label_d").fit(tz)
+    model = M.penalised_logistic("_x", n, c, penalty, "_label_d", tol=1e-6).fit(tz)
     scored = M.positive_probability(model.transform(hz), ["id", "label"])
     hard = MT.hard_metrics(MT.confusion_wide(scored))
     auc = MT.roc_auc_score(scored, "probability", "label")
@@ -342,7 +351,8 @@ def _publish(spark: SparkSession, data_dir: str, sets: DataFrame) -> dict:
     scaler = PipelineModel.load(scaler_path(spark, data_dir))
     raw = sets.select("id", "split", "label", *[F.col("features")[i].alias(c) for i, c in enumerate(CORE_FEATURES)])
     prepared = M.with_double_label(scaler.transform(raw))
-    train = prepared.where(F.col("split") == "train").cache()
+    train = prepared.where(F.col("split") == "train")
+    train = _fit_input(train, train.count())
     lr = M.logistic(M.SCALED_VEC, "_label_d", max_iter=100, tol=1e-6).fit(train)
     rf = M.forest(M.SCALED_VEC, "_label_d").fit(train)
     train.unpersist()

@@ -49,3 +49,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin spreads rows over the cluster's cores when the scan has fewer splits.
+
+    For CPU-heavy row work (JSON parsing) on inputs stored as few large
+    files. On a cluster the scan already has at least one split per core,
+    and the plan is returned unchanged, without an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
