@@ -1,12 +1,10 @@
 """Per-applicant summaries of the monthly repayment history.
 
 The history is the largest input and one applicant id can hold a large share
-of it (bulk-loaded test accounts, feeds loaded twice). Everything here comes
-from a single ``groupBy('id')`` whose aggregates are all partially
-aggregated on the map side (count, min, max, mode, min of a struct), so a hot
-id collapses to a handful of rows per map task before any shuffle. The one
-distinct count is planned on ``(id, months_balance)`` first, which spreads a
-hot id over its months.
+of it (bulk-loaded test accounts, feeds loaded twice). Every summary here is
+built from aggregates that Spark computes partially on the map side (count,
+sum, min, max, min of a struct), so a hot id collapses to a handful of rows
+per map task before any shuffle, and no task ever holds an id's raw rows.
 """
 
 from __future__ import annotations
@@ -24,10 +22,18 @@ def history_stats(credit: DataFrame, since: int = RECENT_MONTH) -> DataFrame:
     first_month, last_month, credit_history_length, recent_activity.
 
     * modal_status: the non-null status with most rows; ties go to the
-      smallest code by code point (``mode`` with deterministic ties).
+      smallest code by code point.
     * first_status: the status of the newest non-null month, smallest
       non-null status within that month; rows with a null month only count
       when the id has no other rows.
+
+    Two levels of plain hash aggregation: rows collapse to (id, status)
+    cells (at most one per status code and id, map-side combined, so a hot
+    id costs a few rows per task), then each id's cells are reduced. The
+    mode is the cell with the largest count, ties to the smallest code:
+    ``min`` of (-count, status). The distinct month count runs on
+    (id, month) pairs and is joined by id only when a caller selects it;
+    otherwise Catalyst prunes that branch.
     """
     mb = F.col("months_balance")
     st = F.col("status")
@@ -37,23 +43,32 @@ def history_stats(credit: DataFrame, since: int = RECENT_MONTH) -> DataFrame:
         st.isNull().alias("no_status"),
         st.alias("status"),
     )
-    agg = credit.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(st).alias("n_status_rows"),
-        F.mode(st, True).alias("modal_status"),
-        F.min(newest_first).alias("_newest"),
-        F.count_distinct(mb).alias("n_months"),
-        F.min(mb).alias("first_month"),
-        F.max(mb).alias("last_month"),
-        F.max(F.when(mb >= F.lit(since), 1).otherwise(0)).alias("recent_activity"),
+    cells = credit.groupBy("id", "status").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(newest_first).alias("newest"),
+        F.min(mb).alias("lo"),
+        F.max(mb).alias("hi"),
+        F.max(F.when(mb >= F.lit(since), 1).otherwise(0)).alias("recent"),
+    )
+    per_id = cells.groupBy("id").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(st.isNotNull(), F.col("n")).otherwise(0)).alias("n_status_rows"),
+        F.min(F.when(st.isNotNull(), F.struct((-F.col("n")).alias("neg_n"), st.alias("status")))).alias("_mode"),
+        F.min("newest").alias("_newest"),
+        F.min("lo").alias("first_month"),
+        F.max("hi").alias("last_month"),
+        F.max("recent").alias("recent_activity"),
     )
-    return agg.select(
+    months = credit.where(mb.isNotNull()).groupBy("id", "months_balance").agg(F.lit(1).alias("_m")).groupBy(
+        "id").agg(F.count(F.lit(1)).alias("n_months"))
+    joined = per_id.join(months, "id", "left")
+    return joined.select(
         "id",
-        "n_rows",
-        "n_status_rows",
-        "modal_status",
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        F.col("n_status_rows").cast("bigint").alias("n_status_rows"),
+        F.col("_mode.status").alias("modal_status"),
         F.col("_newest.status").alias("first_status"),
-        "n_months",
+        F.coalesce(F.col("n_months"), F.lit(0)).cast("bigint").alias("n_months"),
         "first_month",
         "last_month",
         (F.col("last_month") - F.col("first_month")).cast("int").alias("credit_history_length"),
