@@ -30,6 +30,8 @@ def _feature_reason():
 def _preprocess(spark: SparkSession, data_dir: str, dedup: DataFrame, out: str) -> DataFrame:
     scaler = published_scaler(spark, data_dir)
     feats = applicant_features(dedup, tables.credit_history(spark, data_dir)).withColumn("reason", _feature_reason())
+    # Features are staged once; the error table and the scaled rows read them.
+    feats = write_parquet(feats, f"{out}/features")
     write_parquet(feats.where(F.col("reason").isNotNull()).select("id", "reason"), f"{out}/errors")
     ok = feats.where(F.col("reason").isNull()).drop("reason")
     processed = scaler.transform(ok).select(

@@ -314,7 +314,8 @@ def _refit_best(spark, data_dir, rows, columns, c, penalty) -> None:
     hz = M.with_double_label(M.with_vector(
         E.apply_population_z(test, stats, columns, ["id", "label"], "_z"), "_z", "_x"))
     model = M.penalised_logistic("_x", n, c, penalty, "_label_d", tol=1e-6).fit(tz)
-    scored = M.positive_probability(model.transform(hz), ["id", "label"])
+    scored = write_parquet(M.positive_probability(model.transform(hz), ["id", "label"]),
+                           job_path(spark, data_dir, "grid_search", "best_scored"))
     hard = MT.hard_metrics(MT.confusion_wide(scored))
     auc = MT.roc_auc_score(scored, "probability", "label")
     report = hard.crossJoin(auc).select(F.lit(c).alias("c"), F.lit(penalty).alias("penalty"), "*")
@@ -374,7 +375,9 @@ def train_publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for name, path in (("logistic", logistic_path(spark, data_dir)), ("forest", forest_path(spark, data_dir))):
         reloaded = PipelineModel.load(path)
-        scored = M.positive_probability(reloaded.transform(test), ["id", "label"])
+        # Holdout predictions are written once; every metric reads them.
+        scored = write_parquet(M.positive_probability(reloaded.transform(test), ["id", "label"]),
+                               job_path(spark, data_dir, "holdout", name))
         reports.append(_evaluate(scored, name, n_train, n_test))
     return reports[0].unionByName(reports[1])
 
