@@ -95,7 +95,7 @@ def forest(features: str, label: str = "label", num_trees: int = 100, max_depth:
         minInstancesPerNode=min_instances,
         seed=seed,
         maxMemoryInMB=512,
-        cacheNodeIds=max_depth > 12,
+        cacheNodeIds=True,
         checkpointInterval=10,
     )
 
