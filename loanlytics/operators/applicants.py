@@ -15,6 +15,7 @@ from loanlytics.functions.columns import (
     status_label,
 )
 from loanlytics.operators.history import history_stats
+from loanlytics.operators.joins import skew_split_join
 from loanlytics.schemas import APPLICATION_COLUMNS, CORE_FEATURES
 
 ATTRIBUTES = APPLICATION_COLUMNS[1:]
@@ -68,23 +69,22 @@ def modelling_rows(labelled: DataFrame) -> DataFrame:
     return labelled.where(all_not_null(["label"] + CORE_FEATURES))
 
 
-def labelled_applicant_months(dedup: DataFrame, credit: DataFrame) -> DataFrame:
+def newest_status_labels(dedup: DataFrame, credit: DataFrame) -> DataFrame:
+    """One row per deduplicated applicant whose newest status is rated: id, first_status, label."""
+    firsts = history_stats(credit).select("id", "first_status").where(is_rated("first_status"))
+    return dedup.select("id").join(firsts, "id", "inner").select(
+        "id", "first_status", status_label("first_status").alias("label"))
+
+
+def labelled_applicant_months(credit: DataFrame, labels: DataFrame) -> DataFrame:
     """Applicant repeated for each of its history rows, labelled by its newest status.
 
-    The per-id label comes from the history aggregate; the month rows are
-    joined back by id. One id may own a large share of the history, so this
-    join relies on adaptive execution splitting the skewed partition of the
-    month side (the label side is one row per id).
+    ``labels`` holds one row per labelled id (``newest_status_labels``). One
+    id may own a large share of the history, so the month rows are joined
+    with a skew-split join: hot ids meet a broadcast of their label rows,
+    the rest a shuffle join.
     """
-    firsts = history_stats(credit).select("id", "first_status").where(is_rated("first_status"))
-    labelled_ids = dedup.select("id").join(firsts, "id", "inner")
-    return credit.join(labelled_ids, "id", "inner").select(
-        "id",
-        "months_balance",
-        "status",
-        "first_status",
-        status_label("first_status").alias("label"),
-    )
+    return skew_split_join(credit, labels, "id").select("id", "months_balance", "status", "first_status", "label")
 
 
 def label_rule_agreement(dedup: DataFrame, credit: DataFrame) -> DataFrame:

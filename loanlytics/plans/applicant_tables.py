@@ -55,10 +55,14 @@ def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_applicant_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applicant repeated for every history row, labelled by its newest status."""
-    return A.labelled_applicant_months(
-        deduplicated_applications(spark, data_dir), tables.credit_history(spark, data_dir)
-    )
+    """Applicant repeated for every history row, labelled by its newest status.
+
+    The per-applicant labels are written once, then joined to the month rows.
+    """
+    credit = tables.credit_history(spark, data_dir)
+    labels = write_parquet(A.newest_status_labels(deduplicated_applications(spark, data_dir), credit),
+                           job_path(spark, data_dir, "labelled_months", "labels"))
+    return A.labelled_applicant_months(credit, labels)
 
 
 def applicant_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
