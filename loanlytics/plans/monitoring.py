@@ -121,6 +121,32 @@ def approval_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def decision_retry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests logged more than once, and whether the retries changed the decision.
+
+    One row per request_id with at least two documents: documents, distinct
+    decisions, the first and the last decision (by logged_at, ties by
+    log_id) and the seconds between the first and the last document. Every
+    aggregate is partial, so a request logged many times stays cheap.
+    """
+    log = tables.decision_log(spark, data_dir)
+    order = F.struct("logged_at", "log_id", "prediction")
+    agg = log.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.count_distinct("prediction").alias("n_decisions"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"),
+    ).where(F.col("n_docs") >= 2)
+    # Whole microseconds first: epoch seconds held as doubles lose microseconds.
+    seconds = (F.unix_micros(F.col("_last.logged_at")) - F.unix_micros(F.col("_first.logged_at"))) / F.lit(1e6)
+    return agg.select(
+        "request_id", "n_docs", "n_decisions",
+        F.col("_first.prediction").alias("first_prediction"),
+        F.col("_last.prediction").alias("last_prediction"),
+        seconds.alias("span_seconds"),
+    )
+
+
 # Reference SQL (DuckDB) for the log views above and for the stream jobs'
 # results, which equal these batch computations over the whole table.
 
@@ -194,3 +220,11 @@ SELECT request_id, min(received_at) AS first_received_at, max(received_at) AS la
        arg_min(body, (received_at, body)) AS body
 FROM scoring_requests GROUP BY request_id
 """
+
+DECISION_RETRY_CONFLICTS_SQL = """
+SELECT request_id, count(*) AS n_docs, count(DISTINCT prediction) AS n_decisions,
+       arg_min(prediction, (logged_at, log_id)) AS first_prediction,
+       arg_max(prediction, (logged_at, log_id)) AS last_prediction,
+       (epoch_us(max(logged_at)) - epoch_us(min(logged_at))) / 1e6 AS span_seconds
+FROM decision_log GROUP BY request_id HAVING count(*) >= 2
+"""

@@ -23,6 +23,7 @@ CASES = [
     (MO.decision_counts_hourly, MO.DECISION_COUNTS_HOURLY_SQL),
     (MO.latest_decision_per_applicant, MO.LATEST_DECISION_PER_APPLICANT_SQL),
     (MO.approval_rate_by_segment, MO.APPROVAL_RATE_BY_SEGMENT_SQL),
+    (MO.decision_retry_conflicts, MO.DECISION_RETRY_CONFLICTS_SQL),
 ]
 
 
