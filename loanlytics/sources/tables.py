@@ -62,3 +62,24 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_request_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
+    """Uploaded request files as raw request rows: one JSON document per file.
+
+    Each file is read whole (a pretty-printed body may span lines); the file
+    name identifies the upload and the file's modification time stands in
+    for the receipt time. The result has the raw request columns
+    (request_id, received_at, file_name, body), with request_id a stable
+    hash of the file path, so the usual parse, validation and scoring steps
+    apply unchanged.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("request_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("body"),
+    )
