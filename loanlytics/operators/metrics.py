@@ -113,7 +113,7 @@ def class_report(scored: DataFrame, label: str = "label", prediction: str = "pre
 
 
 def roc_auc_score(scored: DataFrame, score: str = "score", label: str = "label",
-                  group_by: list[str] | None = None, slices: int = 1024) -> DataFrame:
+                  group_by: list[str] | None = None, slices: int = 1 << 14) -> DataFrame:
     """Exact ROC area of a score in [0, 1]: P(score of a positive > score of a negative), ties half.
 
     Rows are first reduced to one row per distinct (group, score) with their

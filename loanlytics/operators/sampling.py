@@ -19,8 +19,6 @@ Hash values are uniform, so slices are balanced and no slice is hot.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,11 +90,6 @@ def assign_folds(df: DataFrame, key: str = "id", k: int = 5, seed: int | str = D
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_rank", "_total")
 
 
-def buckets_for(n_rows: int, rows_per_bucket: int = 50_000) -> int:
-    """A bucket count that keeps about ``rows_per_bucket`` rows in each slice."""
-    return max(1, min(MAX_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
-
-
 def months_split(df: DataFrame, train_fraction: float = 0.7, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """Row-level split of month-grain rows by ``hash('<seed>:<id>:<month>')``.
 

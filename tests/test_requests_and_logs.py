@@ -59,6 +59,7 @@ def _parse_one(spark, body):
 def test_validation_reasons(spark, body, reason):
     row = _parse_one(spark, body)
     assert row.reason == reason
+    assert reason is None or reason in RQ.VALIDATION_REASONS
     assert row.valid == (reason is None)
 
 
@@ -100,3 +101,11 @@ def test_relational_log_merge_is_idempotent(spark, small_dir, tmp_path):
     assert {r.request_id: r.log_id for r in once} == want
     upserted = {r.request_id: r.log_id for r in MO.upsert_relational_log(spark, small_dir).collect()}
     assert upserted == want
+
+
+def test_month_offset_truncates_text_and_numbers(spark):
+    from loanlytics.functions import month_offset
+
+    rows = spark.createDataFrame([("-6",), ("-6.7",), ("x",), (None,), ("0",)], "m string").select(
+        month_offset("m").alias("v")).collect()
+    assert [r.v for r in rows] == [-6, -6, None, None, 0]
