@@ -100,3 +100,19 @@ def test_preprocessing_uses_the_saved_scaler(spark, small_dir):
     for i, c in enumerate(CORE_FEATURES):
         if std[c]:
             assert row.scaled_features[i] == pytest.approx(row.features[i] / std[c], rel=1e-9)
+
+
+@pytest.mark.parametrize("job", [TR.fit_boosted_trees, TR.fit_deep_forest], ids=["boosted", "deep_forest"])
+def test_tree_ensembles_are_bounded_and_beat_chance(spark, small_dir, job):
+    from loanlytics.operators.metrics import roc_auc_score
+
+    scored = job(spark, small_dir)
+    rows = scored.collect()
+    assert rows
+    for r in rows:
+        assert 0.0 <= r.probability <= 1.0
+        assert r.prediction == (1.0 if r.probability > 0.5 else 0.0)
+    assert roc_auc_score(scored, "probability", "label").collect()[0].auc > 0.6
+    if job is TR.fit_boosted_trees:
+        again = {r.id: r.probability for r in job(spark, small_dir).collect()}
+        assert again == {r.id: r.probability for r in rows}
