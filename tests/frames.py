@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference result."""
+"""Comparison of a Spark result with the result of an independent DuckDB statement."""
 
 from __future__ import annotations
 
