@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,10 @@ def _feature_reason():
     )
 
 
-def _preprocess(spark: SparkSession, data_dir: str, dedup: DataFrame, out: str) -> DataFrame:
-    scaler = published_scaler(spark, data_dir)
+def _preprocess(spark: SparkSession, data_dir: str, dedup: DataFrame, out: str,
+                scaler: PipelineModel | None = None) -> DataFrame:
+    """Features of ``dedup`` scaled with the saved scaler (or the given scaler stages)."""
+    scaler = scaler or published_scaler(spark, data_dir)
     feats = applicant_features(dedup, tables.credit_history(spark, data_dir)).withColumn("reason", _feature_reason())
     # Features are staged once; the error table and the scaled rows read them.
     feats = write_parquet(feats, f"{out}/features")
@@ -58,10 +61,20 @@ def _score_processed(processed: DataFrame, model) -> DataFrame:
     return scored.withColumn("decision", decision("prediction"))
 
 
+def _scaler_of(model: PipelineModel) -> PipelineModel:
+    """The assembler and scaler stages of a published scaler + forest pipeline."""
+    return PipelineModel(list(model.stages[:-1]))
+
+
 def batch_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest probability, prediction and Approved/Rejected decision per preprocessed applicant."""
+    """Forest probability, prediction and Approved/Rejected decision per preprocessed applicant.
+
+    The published pipeline is loaded once; its scaler stages preprocess the
+    applicants and its forest scores them.
+    """
     model = published_forest(spark, data_dir)
-    processed = preprocess_for_scoring(spark, data_dir)
+    processed = _preprocess(spark, data_dir, deduplicated_applications(spark, data_dir),
+                            job_path(spark, data_dir, "preprocess"), _scaler_of(model))
     scored = _score_processed(processed, model)
     return write_parquet(scored, job_path(spark, data_dir, "batch_score", "scored"))
 
@@ -71,7 +84,7 @@ def sample_score_check(spark: SparkSession, data_dir: str) -> DataFrame:
     model = published_forest(spark, data_dir)
     out = job_path(spark, data_dir, "sample_check")
     sample = write_parquet(sample_by_hash(deduplicated_applications(spark, data_dir), "id", 0.1), f"{out}/raw")
-    processed = _preprocess(spark, data_dir, sample, out)
+    processed = _preprocess(spark, data_dir, sample, out, _scaler_of(model))
     scored = _score_processed(processed, model)
     labels = labelled_applicants(spark, data_dir).select("id", "label")
     return scored.join(labels, "id", "left").select("id", "label", "probability", "prediction", "decision")
