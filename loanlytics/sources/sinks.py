@@ -13,6 +13,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     Returning the written table, rather than the plan that produced it, cuts
     the lineage: later steps read the files instead of recomputing them.
     """
+    if partition_by:
+        df = cluster_for_partitioned_write(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -20,6 +22,18 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     return df.sparkSession.read.parquet(path)
 
 
+def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Range-partitions rows by the output partition columns, then a row hash.
+
+    Each task then holds a contiguous run of output partitions, so the write
+    makes about one file per task plus one per partition value, instead of
+    one per task and value; the row hash lets a large value (a busy day)
+    spread over several tasks, and being deterministic it keeps retried
+    tasks identical.
+    """
+    return df.repartitionByRange(*[F.col(c) for c in partition_by], F.xxhash64(*df.columns))
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows as JSON Lines, keeping null fields as JSON null."""
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
