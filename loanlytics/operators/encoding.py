@@ -43,14 +43,19 @@ def fit_category_codes(df: DataFrame, columns: list[str], order: str = "frequenc
 
 
 def collect_vocabulary(codes: DataFrame, max_values: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Values of each column in code order; fails if a column is not categorical in size."""
-    sizes = codes.groupBy("column_name").count().where(F.col("count") > max_values).limit(1).collect()
-    if sizes:
-        raise ValueError(f"column {sizes[0]['column_name']} has more than {max_values} distinct values")
-    vocab: dict[str, list[str]] = {}
-    for row in codes.select("column_name", "value", "code").orderBy("column_name", "code").collect():
-        vocab.setdefault(row["column_name"], []).append(row["value"])
-    return vocab
+    """Values of each column in code order; fails if a column is not categorical in size.
+
+    One job: at most ``max_values + 1`` codes per column are brought to the
+    driver, enough to tell an oversized column without collecting it.
+    """
+    rows = codes.where(F.col("code") <= max_values).select("column_name", "value", "code").collect()
+    vocab: dict[str, list[tuple[int, str]]] = {}
+    for row in rows:
+        vocab.setdefault(row["column_name"], []).append((row["code"], row["value"]))
+    for name, entries in vocab.items():
+        if len(entries) > max_values:
+            raise ValueError(f"column {name} has more than {max_values} distinct values")
+    return {name: [v for _, v in sorted(entries)] for name, entries in vocab.items()}
 
 
 def code_of(column: str | Column, values: list[str]) -> Column:

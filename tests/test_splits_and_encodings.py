@@ -98,3 +98,13 @@ def test_standardized_train_rows_have_zero_mean(spark, small_dir):
         var = sum((v - mean) ** 2 for v in vals) / n
         assert abs(mean) < 1e-9
         assert abs(var - 1.0) < 1e-9 or var == 0.0
+
+
+def test_vocabulary_refuses_oversized_columns(spark):
+    from loanlytics.operators import encoding as E
+
+    df = spark.range(30).selectExpr("cast(id AS string) AS c", "cast(id % 2 AS string) AS d")
+    codes = E.fit_category_codes(df, ["c", "d"], "alphabet")
+    assert E.collect_vocabulary(codes, max_values=30)["d"] == ["0", "1"]
+    with pytest.raises(ValueError):
+        E.collect_vocabulary(codes, max_values=10)
