@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck
 from frames import assert_same
@@ -108,3 +109,33 @@ def test_vocabulary_refuses_oversized_columns(spark):
     assert E.collect_vocabulary(codes, max_values=30)["d"] == ["0", "1"]
     with pytest.raises(ValueError):
         E.collect_vocabulary(codes, max_values=10)
+
+
+def test_one_hot_columns_mark_exactly_one_value(spark, small_dir):
+    table = EN.one_hot_columns(spark, small_dir)
+    groups = {}
+    for c in table.columns[1:]:
+        source = next(s for s in ("occupation_type", "name_income_type", "name_education_type",
+                                  "name_family_status", "name_housing_type") if c.startswith(s + "_"))
+        groups.setdefault(source, []).append(c)
+    assert set(groups) == {"occupation_type", "name_income_type", "name_education_type",
+                           "name_family_status", "name_housing_type"}
+    for row in table.collect():
+        for cols in groups.values():
+            assert sum(row[c] for c in cols) == 1.0
+
+
+def test_stripped_names_are_unique_and_plain(spark, small_dir):
+    table = EN.strip_column_prefixes(spark, small_dir)
+    assert all("__" not in c for c in table.columns)
+    assert len(set(table.columns)) == len(table.columns)
+    assert table.columns[0] == "id"
+
+
+def test_wide_table_is_z_scored_on_train_rows(spark, small_dir):
+    wide = EN.wide_feature_table(spark, small_dir)
+    train = wide.where("split = 'train'")
+    stats = train.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(wide.columns[3:])]).collect()[0]
+    assert all(v is None or abs(v) < 1e-9 for v in stats)
+    splits = {r.split: r["count"] for r in wide.groupBy("split").count().collect()}
+    assert splits["test"] == math.ceil(0.3 * (splits["test"] + splits["train"]))
