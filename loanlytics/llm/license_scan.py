@@ -82,10 +82,12 @@ def rare_words(notice: Notice, frequency: dict[str, int]) -> list[tuple[str, int
 
 def _starts(notice: Notice, rare: list[tuple[str, int]], words: Column, hits: Column) -> Column:
     """Where the notice starts in a text: its rare words agree, its key phrase is there."""
-    agreed = None
-    for word, at in rare:
-        starts = F.transform(F.filter(hits, lambda i, w=word: F.get(words, i) == w), lambda i, a=at: i - a)
-        agreed = starts if agreed is None else F.array_intersect(agreed, starts)
+    def starts(word: str, at: int) -> Column:
+        return F.transform(F.filter(hits, lambda i: F.get(words, i) == word), lambda i: i - at)
+
+    agreed = starts(*rare[0])
+    for word, at in rare[1:]:
+        agreed = F.array_intersect(agreed, starts(word, at))
     text, key = notice.text.split(), notice.key.split()
     offset = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
 
