@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from loanlytics.llm.tables import read_corpus
 from loanlytics.llm.words import bind, positions
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 DATE = r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?!\d)"
-PERSONAL = "|".join((EMAIL, DATE, ADDRESS, PHONE, CARD))
+# the look ahead skips all other characters at once
+PERSONAL = rf"{EMAIL}|(?=[+\d])(?:{DATE}|{ADDRESS}|{PHONE}|{CARD})"
 
 ROUNDS = 8
 
@@ -36,7 +37,7 @@ FIRST_DAY = "1800-01-01"
 DAY_HALVES = (189, 773)
 
 
-def permute(value: Column, halves: tuple[int, int], key: str, purpose: str, reverse: bool = False) -> Column:
+def permute(value: Column, halves: tuple[int | Column, int | Column], key: str, purpose: str, reverse: bool = False) -> Column:
     """Keyed permutation of the numbers 0 .. halves[0] * halves[1] - 1."""
     first, second = halves
 
@@ -84,12 +85,11 @@ def _refilled(form: Column, digits: Column) -> Column:
 def _new_card(found: Column, key: str, reverse: bool) -> Column:
     """The issuer's six digits stay, those up to the check digit are permuted."""
     def replaced(digits: Column) -> Column:
-        middle = F.length(digits) - 7
-        new = F.lit(None).cast("string")
-        for length in range(6, 13):
-            halves = (10 ** (length // 2), 10 ** (length - length // 2))
-            body = permute(F.substring(digits, F.lit(7), middle), halves, key, f"card{length}", reverse)
-            new = F.when(middle == length, F.lpad(body.cast("string"), length, "0")).otherwise(new)
+        length = F.length(digits) - 7
+        powers = F.array(*[F.lit(10 ** k).cast("bigint") for k in range(8)])
+        halves = F.get(powers, F.shiftright(length, 1)), F.get(powers, length - F.shiftright(length, 1))
+        body = permute(F.substring(digits, F.lit(7), length), halves, key, "card", reverse)
+        new = F.lpad(body.cast("string"), length, F.lit("0"))
         return bind(F.concat(F.substring(digits, 1, 6), new), lambda n: F.concat(
             n, F.pmod(-_luhn_sum(F.concat(n, F.lit("0"))), F.lit(10)).cast("string")))
 
@@ -132,18 +132,20 @@ def _new_value(found: Column, key: str, reverse: bool) -> Column:
             .otherwise(_new_card(found, key, reverse)))
 
 
-def pseudonymise(text: Column, key: str, reverse: bool = False) -> Column:
-    """Struct(text, n_replaced); ``reverse`` restores all but mail addresses."""
-    def rebuilt(found: Column) -> Column:
-        new = F.transform(found, lambda value: _new_value(value, key, reverse))
-        return bind(new, lambda values: F.struct(
-            F.when(F.size(found) == 0, text).otherwise(F.array_join(F.flatten(F.zip_with(
-                F.split(text, PERSONAL, -1), values,
-                lambda part, value: F.array(part, F.coalesce(value, F.lit(""))))), "")).alias("text"),
-            F.size(F.filter(F.arrays_zip(found.alias("old"), values.alias("new")),
-                            lambda x: x["old"] != x["new"])).cast("bigint").alias("n_replaced")))
+def pseudonymise(docs: DataFrame, key: str, text: str = "text", reverse: bool = False) -> DataFrame:
+    """(row, text, n_replaced): each row of ``docs`` as a struct, its new text and how many values changed.
 
-    return F.when(text.isNotNull(), bind(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)), rebuilt))
+    ``reverse`` restores all but mail addresses.
+    """
+    found = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text].alias("text"),
+                        F.regexp_extract_all(docs[text], F.lit(PERSONAL), F.lit(0)).alias("old"))
+    replaced = found.select("row", "text", "old", F.when(F.size("old") > 0, F.transform(
+        "old", lambda value: _new_value(value, key, reverse))).alias("new"))
+    parts = F.zip_with(F.split("text", PERSONAL, -1), "new",
+                       lambda part, value: F.concat(part, F.coalesce(value, F.lit(""))))
+    changed = F.size(F.filter(F.zip_with("old", "new", lambda old, new: old != new), lambda x: x))
+    return replaced.select("row", F.when(F.size("old") > 0, F.array_join(parts, "")).otherwise(F.col("text")).alias("text"),
+                           F.when(F.size("old") > 0, changed).otherwise(0).cast("bigint").alias("n_replaced"))
 
 
 def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
@@ -155,5 +157,4 @@ def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str | None =
     """
     key = key or spark.conf.get("spark.loanlytics.pseudonymKey", None) or secrets.token_hex(32)
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return docs.select("doc_id", pseudonymise(F.col("text"), key).alias("new")).select(
-        "doc_id", "new.text", F.coalesce("new.n_replaced", F.lit(0)).cast("bigint").alias("n_replaced"))
+    return pseudonymise(docs, key).select("row.doc_id", "text", "n_replaced")
