@@ -84,17 +84,19 @@ def one_hot_columns(column: str, values: list[str], taken: set[str] | None = Non
     """One 0/1 double column per vocabulary value, named ``<column>_<value>``.
 
     Names are sanitised; a clash (two values that sanitise alike) gets a
-    numeric suffix so no column is silently overwritten.
+    numeric suffix so no column is silently overwritten. Names that differ only
+    in letter case clash too, as Spark takes them for the same column.
     """
     taken = taken if taken is not None else set()
+    taken.update([name.lower() for name in taken])
     out = []
     for v in values:
         name = base = column_name_for(column, v)
         k = 2
-        while name in taken:
+        while name.lower() in taken:
             name = f"{base}_{k}"
             k += 1
-        taken.add(name)
+        taken.add(name.lower())
         out.append((F.col(column) == F.lit(v)).cast("double").alias(name))
     return out
 
@@ -115,8 +117,9 @@ def strip_prefixes(df: DataFrame, separator: str = "__") -> DataFrame:
     Raises when two columns would end up with the same name.
     """
     new = [c.split(separator, 1)[1] if separator in c else c for c in df.columns]
-    if len(set(new)) != len(new):
-        dup = sorted({n for n in new if new.count(n) > 1})
+    folded = [n.lower() for n in new]
+    if len(set(folded)) != len(new):
+        dup = sorted({n for n in new if folded.count(n.lower()) > 1})
         raise ValueError(f"stripping prefixes makes duplicate columns: {dup}")
     return df.toDF(*new)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanlytics.operators import decisions as D
 from loanlytics.sources import tables
 from loanlytics.sources.sinks import write_parquet
-from loanlytics.sources.workspace import job_path
+from loanlytics.sources.workspace import job_path, path_exists
 
 
 def flatten_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +27,11 @@ def merge_into_relational_log(spark: SparkSession, path: str, documents: DataFra
     New request ids are inserted and older documents replaced. The merged
     state is checkpointed to the shared checkpoint folder before the table is
     rewritten, so the write never reads the files it replaces; re-running
-    a batch leaves the table unchanged.
+    a batch leaves the table unchanged. Only a missing table counts as empty:
+    if the stored log can't be read, the merge fails and leaves it as it is.
     """
     incoming = D.current_log_rows(documents)
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = incoming.limit(0)
+    existing = spark.read.parquet(path) if path_exists(spark, path) else incoming.limit(0)
     merged = D.merge_current(existing, incoming).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -20,7 +20,7 @@ from loanlytics.operators import sampling as S
 from loanlytics.plans.applicant_tables import MODELLING_ROWS_SQL, modelling_rows
 from loanlytics.schemas import CORE_FEATURES, CORE_SHORT_NAMES
 from loanlytics.sources.sinks import write_parquet
-from loanlytics.sources.workspace import job_path
+from loanlytics.sources.workspace import job_path, path_exists
 
 GRID_C = [0.1, 1.0, 10.0, 100.0]
 GRID_PENALTIES = ["l1", "l2"]
@@ -406,21 +406,17 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The published scaler + forest pipeline, trained and published first if absent."""
     path = forest_path(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         train_publish_models(spark, data_dir)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def published_scaler(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The published training scaler, fitted and published first if absent."""
     path = scaler_path(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         prepare_training_sets(spark, data_dir)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 # Reference SQL (DuckDB) for the splits, folds and scaler statistics above.

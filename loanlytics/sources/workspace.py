@@ -36,6 +36,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; any failure to find out is raised."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def dataset_tag(data_dir: str) -> str:
     """Short stable name for an input folder, so runs over different inputs never collide."""
     norm = os.path.abspath(data_dir).rstrip("/")

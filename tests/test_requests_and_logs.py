@@ -109,3 +109,30 @@ def test_month_offset_truncates_text_and_numbers(spark):
     rows = spark.createDataFrame([("-6",), ("-6.7",), ("x",), (None,), ("0",)], "m string").select(
         month_offset("m").alias("v")).collect()
     assert [r.v for r in rows] == [-6, -6, None, None, 0]
+
+
+def test_only_one_whole_object_and_decimal_months_are_read(spark):
+    from loanlytics.operators.requests import parsed_fields
+
+    bodies = ['{"ID": 5, "MONTHS_BALANCE": "-6.7"}', '{"ID": 5} trailing', '{"ID": 5}{"ID": 6}', '{"ID": 5},{"ID": 6}',
+              '{"ID": 5, "MONTHS_BALANCE": "6d"}', '{"ID": 5, "MONTHS_BALANCE": "0x1p3"}', "[5]", None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    rows = df.select("i", *parsed_fields(df["body"])).orderBy("i").collect()
+    assert [r["id"] for r in rows] == [5, None, None, None, 5, 5, None, None]
+    assert [r["months_balance"] for r in rows] == [-6] + [None] * 7
+
+
+def test_unreadable_log_is_never_replaced(spark, small_dir, tmp_path):
+    import pytest
+
+    from loanlytics.plans.monitoring import merge_into_relational_log
+    from loanlytics.sources import tables
+
+    log = tables.decision_log(spark, small_dir)
+    path = tmp_path / "log"
+    merge_into_relational_log(spark, str(path), log)
+    (path / "part-damaged.parquet").write_bytes(b"made up: no Parquet file")
+    before = sorted(x.name for x in path.iterdir())
+    with pytest.raises(Exception):
+        merge_into_relational_log(spark, str(path), log.limit(3))
+    assert sorted(x.name for x in path.iterdir()) == before
