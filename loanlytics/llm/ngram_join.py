@@ -154,9 +154,11 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     representatives = prefixes.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select(
         "set_id", _id_cell(F.col("doc_id")).alias("cell"))
     tokens = prefixes.select("set_id", "n", F.posexplode("prefix").alias("at", "token"))
-    in_several = tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where(
-        "low < high").select("token")
-    tokens = tokens.join(in_several, "token").dropDuplicates(["token", "set_id"]).checkpoint()
+    in_several = tokens.groupBy("token").agg(
+        F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("rows")).where(
+        "low < high").select("token", "rows")
+    tokens = tokens.join(in_several, "token").dropDuplicates(["token", "set_id"])
+    tokens = tokens.join(tokens.groupBy("set_id").agg(F.sum("rows").alias("support")), "set_id").drop("rows").checkpoint()
 
     n_sets = prefixes.agg(F.approx_count_distinct("set_id")).first()[0]
     grouped = tokens.withColumn("component", F.col("set_id"))
@@ -192,10 +194,18 @@ def _pairs_left(grouped: DataFrame) -> int:
 
 
 def _leader_pairs(grouped: DataFrame, attempt: int) -> DataFrame:
-    """Each set with the leaders of its tokens; every attempt has two other leaders for equal groups."""
-    rank = F.xxhash64("component", "set_id", F.pmod("token", F.lit(2)) + 2 * attempt)
-    leaders = grouped.groupBy("token").agg(F.min(F.struct(rank.alias("rank"), "set_id", "n", "component")).alias("l"))
-    return grouped.join(leaders, "token").where(
+    """Each set with the leaders of its tokens.
+
+    One leader is the set whose prefix others share most: the text that near
+    copies were made from is closer to each of them than they are to each
+    other. The second one is another with every attempt.
+    """
+    def first(rank: Column) -> Column:
+        return F.min(F.struct(rank.alias("rank"), F.xxhash64("set_id").alias("tie"), "set_id", "n", "component"))
+
+    leaders = grouped.groupBy("token").agg(F.array(
+        first(-F.col("support")), first(F.xxhash64("component", "set_id", F.lit(attempt)))).alias("leaders"))
+    return grouped.join(leaders, "token").select("set_id", "n", "component", F.explode("leaders").alias("l")).where(
         (F.col("component") != F.col("l.component")) & _sizes_allow("n", "l.n")
     ).select(F.least("set_id", "l.set_id").alias("a"), F.greatest("set_id", "l.set_id").alias("b")).distinct()
 
