@@ -41,17 +41,28 @@ CELLS = 1 << 18
 # Ids of texts to compare are kept by hash in this many bits, to skip the rest.
 ID_CELLS = 1 << 20
 
-# Leaders are tried again while they link texts and more pairs than this for each text are left.
+# Leaders are tried while more pairs than this for each text are left.
 PAIRS_PER_TEXT = 4
 
+# They are tried again only if the last attempt left at most this share of the pairs before it.
+WORTH_ANOTHER = 0.3
+
+
+def ngram_hashes(docs: DataFrame, text: str) -> Column:
+    """Hashes of a text's word n-grams, repeated ones included."""
+    return shingle_hashes(white_space_words(ascii_lower(docs[text])), SHINGLE_WORDS)
+
 
 def ngram_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, set_id, n, shingles): sorted distinct shingle hashes; equal sets have equal ``set_id``."""
-    shingles = shingle_hashes(white_space_words(ascii_lower(docs[text])), SHINGLE_WORDS)
-    sets = docs.select(docs[doc_id].alias("doc_id"), F.sort_array(F.array_distinct(shingles)).alias("shingles"))
+    sets = docs.select(docs[doc_id].alias("doc_id"), F.sort_array(F.array_distinct(ngram_hashes(docs, text))).alias("shingles"))
     return sets.select("doc_id", F.xxhash64("shingles").alias("set_id"), F.size("shingles").alias("n"), "shingles")
 
 
+def _has_words(text: Column) -> Column:
+    return F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+
+
 def prefix_length(n: Column) -> Column:
     """How many first tokens of a set can't all be missing from a similar one."""
     return n - F.ceil(n * PERCENT / 100).cast("int") + 1
@@ -68,20 +79,21 @@ def _cell_lookup(spark: SparkSession, table: np.ndarray, kind: str) -> Callable[
     return value
 
 
-def token_prefixes(sets: DataFrame) -> DataFrame:
+def token_prefixes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, set_id, n, prefix): each set's rarest tokens, rarest first."""
-    cells = sets.select(F.explode("shingles").alias("token")).groupBy(
+    cells = docs.select(F.explode(ngram_hashes(docs, text)).alias("token")).groupBy(
         F.pmod("token", F.lit(CELLS)).alias("cell")).count().toPandas()
     counts = np.zeros(CELLS, dtype=np.int64)
     counts[cells["cell"].to_numpy(dtype=np.int64)] = cells["count"]
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    sets = ngram_sets(docs.where(_has_words(docs[text])), doc_id, text)
 
     @F.pandas_udf("array<bigint>")
     def rarest(shingles: pd.Series, lengths: pd.Series) -> pd.Series:
         return pd.Series([s[np.lexsort((s, shared.value[s % CELLS]))[:k]] for s, k in zip(shingles, lengths)],
                          dtype=object)
 
-    return sets.where("n > 0").select("doc_id", "set_id", "n", rarest("shingles", prefix_length(F.col("n"))).alias("prefix"))
+    return sets.select("doc_id", "set_id", "n", rarest("shingles", prefix_length(F.col("n"))).alias("prefix"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -150,7 +162,7 @@ def _sizes_allow(n_a: str, n_b: str) -> Column:
 def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) of each row; linked texts have the same component."""
     shared_root(docs.sparkSession)
-    prefixes = token_prefixes(ngram_sets(docs, doc_id, text)).checkpoint()
+    prefixes = token_prefixes(docs, doc_id, text).checkpoint()
     representatives = prefixes.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select(
         "set_id", _id_cell(F.col("doc_id")).alias("cell"))
     tokens = prefixes.select("set_id", "n", F.posexplode("prefix").alias("at", "token"))
@@ -173,8 +185,8 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             break
         grouped = _with_components(tokens, components).checkpoint()
         before, left, attempt = left, _pairs_left(grouped), attempt + 1
-        if left > before * 0.7:
-            # leaders no longer help: the rest is compared pair by pair
+        if left > before * WORTH_ANOTHER:
+            # the texts that leaders could link are linked: the rest is compared pair by pair
             links = _similar(_all_pairs(grouped).checkpoint(), docs, representatives, doc_id, text).checkpoint()
             components = connected_components(edges.union(links))
             break
@@ -232,7 +244,7 @@ def _name_groups(docs: DataFrame, prefixes: DataFrame, components: DataFrame | N
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(names, "component").select(
         F.col("doc_id").alias(doc_id), F.col("n").cast("bigint").alias("n_shingles"), "component_id")
-    wordless = docs.where(~F.coalesce(docs[text], F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    wordless = docs.where(~_has_words(docs[text]))
     return named.union(wordless.select(docs[doc_id], F.lit(0).cast("bigint"), docs[doc_id]))
 
 
