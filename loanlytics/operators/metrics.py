@@ -164,13 +164,14 @@ def approx_roc_auc(scored: DataFrame, score: str = "score", label: str = "label"
     error is at most ``0.5 * sum(pos_b * neg_b) / (P * N)`` over bins whose
     scores are not all equal. That bound is returned as
     ``max_error``; bins are refined tenfold (on the same small histogram
-    pass) until it is within ``tolerance``.
+    pass) until it is within ``tolerance``. Scores too close together for
+    the finest bins get the exact area, with an error of 0.
     """
     y = F.col(label)
     base = scored.where(y.isin(0, 1) & F.col(score).isNotNull()).select(
         F.col(score).cast("double").alias("_s"), y.alias("_y"))
     current = bins
-    for _ in range(4):
+    while True:
         hist = base.groupBy(
             F.least(F.greatest(F.floor(F.col("_s") * current).cast("long"), F.lit(0)), F.lit(current - 1)).alias("_b")
         ).agg(
@@ -194,7 +195,8 @@ def approx_roc_auc(scored: DataFrame, score: str = "score", label: str = "label"
                    F.col("_tied") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("max_error"),
         )
         row = result.first()
-        if row is None or row["max_error"] is None or row["max_error"] <= tolerance or current >= 1 << 24:
+        if row is None or row["max_error"] is None or row["max_error"] <= tolerance:
             return result
+        if current >= 1 << 24:
+            return roc_auc_score(scored, score, label).withColumn("max_error", F.lit(0.0))
         current *= 10
-    return result

@@ -193,20 +193,23 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MIN_ROWS_PER_FIT_PARTITION = 5_000
 MAX_ROWS_PER_FIT_PARTITION = 200_000
+FIT_PARTITIONS = 64
 
 
 def _fit_input(df: DataFrame, n_rows: int) -> DataFrame:
-    """Cached fit input with partitions sized to the data.
+    """Cached fit input whose partitions depend on the rows alone.
+
+    MLlib draws bootstrap samples by partition and position, so rows are dealt
+    by id and sorted: equal rows and seed give equal trees on every cluster.
 
     Iterative solvers run one Spark job per iteration (or tree level), so a
     small training set spread thin pays task overhead on every iteration:
-    partitions hold at least 5k rows. Up to one partition per core is used
+    partitions hold about 5k rows at least. Up to 64 partitions are used
     while that holds, and beyond that one partition per 200k rows.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
     wanted = -(-n_rows // MIN_ROWS_PER_FIT_PARTITION)
-    ceiling = max(cores, -(-n_rows // MAX_ROWS_PER_FIT_PARTITION))
-    return df.repartition(max(1, min(wanted, ceiling))).cache()
+    ceiling = max(FIT_PARTITIONS, -(-n_rows // MAX_ROWS_PER_FIT_PARTITION))
+    return df.repartition(max(1, min(wanted, ceiling)), "id").sortWithinPartitions("id").cache()
 
 
 def _fold_fits(train: DataFrame, columns: list[str], folds: int, candidates: list[tuple[float, str]],

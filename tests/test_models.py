@@ -116,3 +116,21 @@ def test_tree_ensembles_are_bounded_and_beat_chance(spark, small_dir, job):
     if job is TR.fit_boosted_trees:
         again = {r.id: r.probability for r in job(spark, small_dir).collect()}
         assert again == {r.id: r.probability for r in rows}
+
+
+def test_forest_depends_on_rows_and_seed_alone(spark):
+    rows = spark.range(12_000).select(
+        "id", F.array(*[F.crc32(F.concat_ws(":", F.lit(k), "id")) / 2**32 for k in range(6)]).alias("x"),
+        (F.crc32(F.col("id").cast("string")) % 2).cast("int").alias("label"), F.lit("train").alias("split"))
+    probabilities = []
+    for layout in (rows.repartition(3), rows.repartition(7).orderBy(F.desc("label"))):
+        train, _ = TR._train_test(layout, "x")
+        scored = TR._fit_and_score(TR.M.forest("_x", "_label_d").setNumTrees(5), train, train.where("id < 200"))
+        probabilities.append({r.id: r.probability for r in scored.collect()})
+    assert len(probabilities[0]) == 200 and probabilities[0] == probabilities[1]
+
+
+def test_fit_partitions_do_not_follow_the_cores(spark):
+    fitting = TR._fit_input(spark.range(10), 1_000_000)
+    assert fitting.rdd.getNumPartitions() == TR.FIT_PARTITIONS
+    fitting.unpersist()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import duck
 from frames import assert_same
+from loanlytics.operators import metrics as MT
 from loanlytics.plans import encodings as EN
 from loanlytics.plans import evaluation as EV
 from loanlytics.plans import training as TR
@@ -90,6 +91,14 @@ def test_approx_auc_within_bound(spark, medium_dir):
     assert abs(got.auc - exact) <= 0.005
 
 
+def test_approx_auc_of_scores_closer_than_the_finest_bins(spark):
+    # positives and negatives alternate within a billionth: the area is (1 + 2 + ... + 50) / 50^2
+    rows = [(0.5 + i * 1e-11, i % 2) for i in range(100)]
+    got = MT.approx_roc_auc(spark.createDataFrame(rows, "score double, label int")).first()
+    assert (got.n_pos, got.n_neg, got.max_error) == (50, 50, 0.0)
+    assert abs(got.auc - 0.51) < 1e-12
+
+
 def test_standardized_train_rows_have_zero_mean(spark, small_dir):
     rows = TR.standardize_features(spark, small_dir).where("split = 'train'").collect()
     n = len(rows)
