@@ -28,8 +28,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group, and one of rows that repeat it."""
-    groups = link_similar(docs)
+    """Keeps the document with the smallest id of each group, and one of rows that repeat it.
+
+    Near copies share four fifths of their five-word n-grams, so that a copy
+    with some new text around it is found as well.
+    """
+    groups = link_similar(docs, words=5, percent=80)
     others = groups.where("doc_id != component_id").select("doc_id").distinct()
     repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
     kept = docs.join(others, "doc_id", "left_anti")

@@ -31,6 +31,7 @@ from loanlytics.llm.tables import read_corpus
 from loanlytics.llm.words import ascii_lower, shingle_hashes, white_space_words
 from loanlytics.sources.workspace import shared_root
 
+# Words of an n-gram, and the least similarity of linked texts, unless the caller says otherwise.
 SHINGLE_WORDS = 4
 PERCENT = 85
 
@@ -48,14 +49,15 @@ PAIRS_PER_TEXT = 4
 WORTH_ANOTHER = 0.3
 
 
-def ngram_hashes(docs: DataFrame, text: str) -> Column:
+def ngram_hashes(docs: DataFrame, text: str, words: int = SHINGLE_WORDS) -> Column:
     """Hashes of a text's word n-grams, repeated ones included."""
-    return shingle_hashes(white_space_words(ascii_lower(docs[text])), SHINGLE_WORDS)
+    return shingle_hashes(white_space_words(ascii_lower(docs[text])), words)
 
 
-def ngram_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def ngram_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, set_id, n, shingles): sorted distinct shingle hashes; equal sets have equal ``set_id``."""
-    sets = docs.select(docs[doc_id].alias("doc_id"), F.sort_array(F.array_distinct(ngram_hashes(docs, text))).alias("shingles"))
+    shingles = F.sort_array(F.array_distinct(ngram_hashes(docs, text, words)))
+    sets = docs.select(docs[doc_id].alias("doc_id"), shingles.alias("shingles"))
     return sets.select("doc_id", F.xxhash64("shingles").alias("set_id"), F.size("shingles").alias("n"), "shingles")
 
 
@@ -63,9 +65,9 @@ def _has_words(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]")
 
 
-def prefix_length(n: Column) -> Column:
+def prefix_length(n: Column, percent: int = PERCENT) -> Column:
     """How many first tokens of a set can't all be missing from a similar one."""
-    return n - F.ceil(n * PERCENT / 100).cast("int") + 1
+    return n - F.ceil(n * percent / 100).cast("int") + 1
 
 
 def _cell_lookup(spark: SparkSession, table: np.ndarray, kind: str) -> Callable[[Column], Column]:
@@ -79,21 +81,21 @@ def _cell_lookup(spark: SparkSession, table: np.ndarray, kind: str) -> Callable[
     return value
 
 
-def token_prefixes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def token_prefixes(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
     """(doc_id, set_id, n, prefix): each set's rarest tokens, rarest first."""
-    cells = docs.select(F.explode(ngram_hashes(docs, text)).alias("token")).groupBy(
+    cells = docs.select(F.explode(ngram_hashes(docs, text, words)).alias("token")).groupBy(
         F.pmod("token", F.lit(CELLS)).alias("cell")).count().toPandas()
     counts = np.zeros(CELLS, dtype=np.int64)
     counts[cells["cell"].to_numpy(dtype=np.int64)] = cells["count"]
     shared = docs.sparkSession.sparkContext.broadcast(counts)
-    sets = ngram_sets(docs.where(_has_words(docs[text])), doc_id, text)
+    sets = ngram_sets(docs.where(_has_words(docs[text])), doc_id, text, words)
 
     @F.pandas_udf("array<bigint>")
     def rarest(shingles: pd.Series, lengths: pd.Series) -> pd.Series:
         return pd.Series([s[np.lexsort((s, shared.value[s % CELLS]))[:k]] for s, k in zip(shingles, lengths)],
                          dtype=object)
 
-    return sets.select("doc_id", "set_id", "n", rarest("shingles", prefix_length(F.col("n"))).alias("prefix"))
+    return sets.select("doc_id", "set_id", "n", rarest("shingles", prefix_length(F.col("n"), percent)).alias("prefix"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -124,7 +126,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, representatives: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, representatives: DataFrame, doc_id: str, text: str,
+             words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of set ids that are similar, by their whole sets."""
     spark = docs.sparkSession
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -132,22 +135,23 @@ def _similar(pairs: DataFrame, docs: DataFrame, representatives: DataFrame, doc_
     marked = np.zeros(ID_CELLS, dtype=bool)
     marked[cells.to_numpy(dtype=np.int64)] = True
     is_wanted = _cell_lookup(spark, marked, "boolean")
-    sets = ngram_sets(docs.where(is_wanted(_id_cell(docs[doc_id]))), doc_id, text)
+    sets = ngram_sets(docs.where(is_wanted(_id_cell(docs[doc_id]))), doc_id, text, words)
     sets = sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "n", "shingles")
     left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
 
     def first(shingles: str, n: str) -> Column:
-        return F.slice(shingles, F.lit(1), prefix_length(F.col(n)))
+        return F.slice(shingles, F.lit(1), prefix_length(F.col(n), percent))
 
     def last(shingles: str, n: str) -> Column:
-        return F.slice(shingles, F.col(n) - prefix_length(F.col(n)) + 1, prefix_length(F.col(n)))
+        length = prefix_length(F.col(n), percent)
+        return F.slice(shingles, F.col(n) - length + 1, length)
 
     shared = F.size(F.array_intersect("s_a", "s_b"))
     return (pairs.join(left, "a").join(right, "b")
             .where(F.arrays_overlap(first("s_a", "n_a"), first("s_b", "n_b")))
             .where(F.arrays_overlap(last("s_a", "n_a"), last("s_b", "n_b")))
-            .where((100 + PERCENT) * shared >= PERCENT * (F.col("n_a") + F.col("n_b")))
+            .where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))
             .select("a", "b"))
 
 
@@ -155,14 +159,19 @@ def _id_cell(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(ID_CELLS))
 
 
-def _sizes_allow(n_a: str, n_b: str) -> Column:
-    return 100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)
+def _sizes_allow(n_a: str, n_b: str, percent: int) -> Column:
+    return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
 
 
-def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) of each row; linked texts have the same component."""
+def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                 words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of each row; linked texts have the same component.
+
+    Texts are linked whose sets of ``words``-word n-grams have a Jaccard
+    similarity of at least ``percent`` in a hundred.
+    """
     shared_root(docs.sparkSession)
-    prefixes = token_prefixes(docs, doc_id, text).checkpoint()
+    prefixes = token_prefixes(docs, doc_id, text, words, percent).checkpoint()
     representatives = prefixes.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select(
         "set_id", _id_cell(F.col("doc_id")).alias("cell"))
     tokens = prefixes.select("set_id", "n", F.posexplode("prefix").alias("at", "token"))
@@ -177,8 +186,8 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     edges, components, left, attempt = None, None, _pairs_left(grouped), 0
     while left:
         exhaustive = left <= PAIRS_PER_TEXT * n_sets
-        pairs = _all_pairs(grouped) if exhaustive else _leader_pairs(grouped, attempt)
-        links = _similar(pairs.checkpoint(), docs, representatives, doc_id, text).checkpoint()
+        pairs = _all_pairs(grouped, percent) if exhaustive else _leader_pairs(grouped, attempt, percent)
+        links = _similar(pairs.checkpoint(), docs, representatives, doc_id, text, words, percent).checkpoint()
         edges = links if edges is None else edges.union(links)
         components = connected_components(edges)
         if exhaustive:
@@ -187,7 +196,8 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         before, left, attempt = left, _pairs_left(grouped), attempt + 1
         if left > before * WORTH_ANOTHER:
             # the texts that leaders could link are linked: the rest is compared pair by pair
-            links = _similar(_all_pairs(grouped).checkpoint(), docs, representatives, doc_id, text).checkpoint()
+            pairs = _all_pairs(grouped, percent).checkpoint()
+            links = _similar(pairs, docs, representatives, doc_id, text, words, percent).checkpoint()
             components = connected_components(edges.union(links))
             break
     return _name_groups(docs, prefixes, components, doc_id, text)
@@ -205,7 +215,7 @@ def _pairs_left(grouped: DataFrame) -> int:
     return int(totals.agg(F.sum((F.col("n").cast("double") * F.col("n") - F.col("own")) / 2)).first()[0] or 0)
 
 
-def _leader_pairs(grouped: DataFrame, attempt: int) -> DataFrame:
+def _leader_pairs(grouped: DataFrame, attempt: int, percent: int) -> DataFrame:
     """Each set with the leaders of its tokens.
 
     One leader is the set whose prefix others share most: the text that near
@@ -218,11 +228,11 @@ def _leader_pairs(grouped: DataFrame, attempt: int) -> DataFrame:
     leaders = grouped.groupBy("token").agg(F.array(
         first(-F.col("support")), first(F.xxhash64("component", "set_id", F.lit(attempt)))).alias("leaders"))
     return grouped.join(leaders, "token").select("set_id", "n", "component", F.explode("leaders").alias("l")).where(
-        (F.col("component") != F.col("l.component")) & _sizes_allow("n", "l.n")
+        (F.col("component") != F.col("l.component")) & _sizes_allow("n", "l.n", percent)
     ).select(F.least("set_id", "l.set_id").alias("a"), F.greatest("set_id", "l.set_id").alias("b")).distinct()
 
 
-def _all_pairs(grouped: DataFrame) -> DataFrame:
+def _all_pairs(grouped: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components at a token that can be the first they share."""
     a = grouped.select("token", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"),
                        F.col("component").alias("c_a"))
@@ -230,8 +240,8 @@ def _all_pairs(grouped: DataFrame) -> DataFrame:
                        F.col("component").alias("c_b"))
     most_shared = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
     return a.join(b, "token").where(
-        (F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & _sizes_allow("n_a", "n_b")
-        & ((100 + PERCENT) * most_shared >= PERCENT * (F.col("n_a") + F.col("n_b")))).select("a", "b").distinct()
+        (F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & _sizes_allow("n_a", "n_b", percent)
+        & ((100 + percent) * most_shared >= percent * (F.col("n_a") + F.col("n_b")))).select("a", "b").distinct()
 
 
 def _name_groups(docs: DataFrame, prefixes: DataFrame, components: DataFrame | None, doc_id: str, text: str) -> DataFrame:

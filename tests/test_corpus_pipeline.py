@@ -1,0 +1,13 @@
+"""Stages of corpus preparation on rows made up for these tests."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_copies_with_a_fifth_of_new_text_are_removed(spark):
+    text = " ".join(f"w{i}" for i in range(104))
+    rows = [(1, text), (2, text + "".join(f" new{i}" for i in range(24))), (3, text + "".join(f" more{i}" for i in range(40)))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
