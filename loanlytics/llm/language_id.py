@@ -125,6 +125,10 @@ def predict_language(text: Column, model: LanguageModel, spark: SparkSession) ->
     return predict(text)
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def is_held_out() -> Column:
     """Documents kept from training, a quarter of all, by their id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
