@@ -8,11 +8,11 @@ Runs of bins are the bands, and texts with an equal band share a bucket. With
 32 bands of 5 bins, texts at the least similarity of 0.8 miss each other in
 about 3 of a million cases.
 
-A bucket never gives all its pairs. Its members are first compared with one
-hub, the member that meets others most often, which makes a star. Linked texts
-become one component, and only pairs of different components are left to
-compare. Every one of those is compared in the end, on the full sets, so the
-stars save work but lose no link.
+A bucket never gives all its pairs. Its members are compared with one hub, the
+member that meets others most often, which makes a star. Linked texts become
+one component. Two texts of one star that are not linked yet can only be similar
+if they share shingles that their hub lacks, so these find the few pairs that
+are left. Every link is confirmed on the full sets, and the stars lose none.
 
 Defined results: a text with fewer words than a shingle has one shingle, all
 its words; a null text or one without words has none and stands alone; repeated
@@ -44,9 +44,6 @@ BINS = BANDS * BAND_BINS
 MARKS = 1 << 26
 BITMAP_BITS = 1 << 15
 
-# Hubs are tried while more pairs than this for each set in a shared bucket are left.
-PAIRS_PER_SET = 4
-
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit numbers, one to one."""
@@ -130,41 +127,82 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return members.join(support, "set_id").checkpoint()
 
 
-def _sizes_allow(n_a: str, n_b: str, percent: int) -> Column:
-    return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
+def _hubs(members: DataFrame) -> DataFrame:
+    """(set_id, hub): the strongest hub in each set's buckets, unless that is the set itself."""
+    strongest = F.max(F.struct("support", F.col("set_id").alias("hub"))).alias("h")
+    stars = members.join(members.groupBy("bucket").agg(strongest).checkpoint(), "bucket")
+    return stars.groupBy("set_id").agg(F.max("h").alias("h")).select("set_id", F.col("h.hub").alias("hub")).where("set_id != hub")
 
 
-def _star_pairs(members: DataFrame, attempt: int, percent: int) -> DataFrame:
-    """Each set with one hub of its buckets, of another component.
+def _measured(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(set_id, hub, shared, extra, similar): what each set has in common with its hub, and what it has besides."""
+    hubs = sets.select(F.col("set_id").alias("hub"), F.col("n").alias("n_hub"), F.col("shingles").alias("s_hub"))
+    pairs = stars.join(sets, "set_id").join(hubs, "hub").withColumn("extra", F.array_except("shingles", "s_hub"))
+    pairs = pairs.withColumn("shared", F.col("n") - F.size("extra"))
+    return pairs.select("set_id", "hub", "shared", "extra", _enough("shared", F.col("n") + F.col("n_hub"), percent).alias("similar"))
 
-    The first hub of a bucket is the set with most support: the text that near
-    copies were made from is closer to them than they are to each other. Later
-    attempts take others.
-    """
-    rank = F.col("support") if attempt == 0 else F.xxhash64("component", F.lit(attempt))
-    hub = F.max(F.struct(rank.alias("rank"), F.col("set_id").alias("hub"), F.col("n").alias("n_hub"),
-                         F.col("component").alias("c_hub"))).alias("h")
-    stars = members.join(members.groupBy("bucket").agg(hub).checkpoint(), "bucket").where(
-        (F.col("component") != F.col("h.c_hub")) & _sizes_allow("n", "h.n_hub", percent))
-    best = stars.groupBy(F.col("set_id").alias("b")).agg(F.max(F.struct("h.rank", "h.hub")).alias("h"))
-    return best.select(F.col("h.hub").alias("a"), "b")
 
+def _enough(shared: str, sizes: Column, percent: int) -> Column:
+    """Whether two sets with this sum of sizes are similar if they share so many shingles."""
+    return (100 + percent) * F.col(shared) >= percent * sizes
 
-def _all_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components in a bucket."""
-    left = members.select("bucket", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    right = members.select("bucket", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-    return left.join(right, "bucket").where(
-        (F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & _sizes_allow("n_a", "n_b", percent)
-    ).select("a", "b").distinct()
 
+def _stars(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each set measured against its hub, and the links (a, b) that were found.
 
-def _pairs_left(members: DataFrame) -> int:
-    """Pairs of different components, counted in each bucket that they share."""
-    own = members.groupBy("bucket", "component").count()
-    total = own.groupBy("bucket").agg(
-        F.sum("count").cast("double").alias("n"), F.sum(F.col("count").cast("double") * F.col("count")).alias("own"))
-    return int(total.agg(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()[0] or 0)
+    A set whose hub is similar to a stronger one moves on to that, so that a
+    group of near copies has one hub, mostly the text they were made from.
+    """
+    stars = _measured(_hubs(members), sets, percent).checkpoint()
+    links = stars.where("similar").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
+    while True:
+        onward = stars.where("similar").select(F.col("set_id").alias("hub"), F.col("hub").alias("next"))
+        moving = stars.select("set_id", "hub").join(onward, "hub").select("set_id", F.col("next").alias("hub")).checkpoint()
+        if moving.isEmpty():
+            return stars, links
+        moved = _measured(moving, sets, percent).checkpoint()
+        links = links.union(moved.where("similar").select(F.col("hub").alias("a"), F.col("set_id").alias("b")))
+        stars = stars.join(moving, "set_id", "left_anti").union(moved).checkpoint()
+
+
+def _pairs_left(members: DataFrame, stars: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may still be similar.
+
+    Two such sets of one hub are not both similar to it. What the lesser of
+    them shares with the hub is then too little for the two, and they must
+    share a shingle that the hub lacks. Only where that doesn't follow, for
+    sets shorter than their hub, and for sets of different hubs, is a common
+    bucket the sign to go by.
+    """
+    facts = members.select("set_id", "n").distinct().join(stars, "set_id", "left").join(
+        components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", "n", F.coalesce("component", "set_id").alias("component"), F.coalesce("hub", "set_id").alias("hub"),
+        F.coalesce("shared", "n").alias("shared"), "extra").checkpoint()
+
+    def side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.select(*keys, *[F.col(c).alias(f"{c}_{name}") for c in facts.drop("extra", *keys).columns])
+
+    different = (F.col("component_a") != F.col("component_b")) & (
+        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    extra = facts.select("*", F.explode("extra").alias("token"))
+    by_extra = side(extra, "a", "hub", "token").join(side(extra, "b", "hub", "token"), ["hub", "token"]).where(
+        different & (F.col("set_id_a") < F.col("set_id_b")))
+
+    placed = members.select("bucket", "set_id").join(facts.drop("extra"), "set_id")
+    mixed = placed.groupBy("bucket").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low < high")
+    mixed = placed.join(mixed.select("bucket"), "bucket")
+    by_hub = side(mixed, "a", "bucket").join(side(mixed, "b", "bucket"), "bucket").where(
+        different & (F.col("hub_a") < F.col("hub_b")))
+
+    # the similar partner of a set has at least percent in a hundred of its shingles
+    short = placed.where(100 * F.col("shared") >= percent * F.col("n"))
+    unlinked = short.join(stars.where("similar").select("set_id"), "set_id", "left_anti").where("set_id != hub")
+    by_size = side(unlinked, "a", "bucket").join(side(short, "b", "bucket"), "bucket").where(
+        different & (F.col("hub_a") == F.col("hub_b")) & _enough("shared_a", F.col("n_a") + F.col("n_b"), percent)
+        & _enough("shared_b", F.col("n_a") + F.col("n_b"), percent))
+    pairs = by_extra.select("set_id_a", "set_id_b").union(by_hub.select("set_id_a", "set_id_b")).union(
+        by_size.select("set_id_a", "set_id_b"))
+    return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
 
 
 def _marks(set_ids: DataFrame) -> dict[int, np.ndarray]:
@@ -200,38 +238,15 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return found.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of set ids that are similar, by their full sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = _full_sets(docs, wanted, words).checkpoint()
-    left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
-    shared = F.size(F.array_intersect("s_a", "s_b"))
-    return pairs.join(right, "b").join(left, "a").where(
-        (100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
-
-
-def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """(node, component) of the sets that are linked with others; None if no bucket has two sets."""
+def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, component) of the sets that are linked with others."""
     members = _bucket_members(sketches)
-    enough = PAIRS_PER_SET * members.select("set_id").distinct().count()
-    grouped = members.withColumn("component", F.col("set_id"))
-    links, components, attempt = None, None, 0
-    left = _pairs_left(grouped)
-    while left:
-        last = left <= enough
-        pairs = _all_pairs(grouped, percent) if last else _star_pairs(grouped, attempt, percent)
-        found = _confirmed(pairs.checkpoint(), docs, words, percent).checkpoint()
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        if last:
-            break
-        grouped = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id")).checkpoint()
-        before, left, attempt = left, _pairs_left(grouped), attempt + 1
-        if 2 * left > before:
-            enough = left  # hubs link no more: the rest is compared pair by pair
-    return components
+    sets = _full_sets(docs, members.select("set_id").distinct(), words).checkpoint()
+    stars, links = _stars(members, sets, percent)
+    links = links.checkpoint()
+    left = _pairs_left(members, stars, connected_components(links), percent).withColumnsRenamed({"a": "hub", "b": "set_id"})
+    more = _measured(left.checkpoint(), sets, percent).where("similar")
+    return connected_components(links.union(more.select(F.col("hub").alias("a"), F.col("set_id").alias("b"))))
 
 
 def group_by_minhash(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -247,12 +262,11 @@ def group_by_minhash(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     sketches = _sketches(docs, words).checkpoint()
     components = _links(docs, sketches.where("n > 0"), words, percent)
     names = sketches.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("component_id")).checkpoint()
-    if components is not None:
-        linked = components.withColumnRenamed("node", "set_id").checkpoint()
-        smallest = names.join(linked, "set_id").groupBy("component").agg(F.min("component_id").alias("smallest"))
-        smallest = linked.join(smallest.checkpoint(), "component").select("set_id", "smallest")
-        names = names.join(smallest, "set_id", "left").select(
-            "set_id", F.coalesce("smallest", "component_id").alias("component_id")).checkpoint()
+    linked = components.withColumnRenamed("node", "set_id").checkpoint()
+    smallest = names.join(linked, "set_id").groupBy("component").agg(F.min("component_id").alias("smallest"))
+    smallest = linked.join(smallest.checkpoint(), "component").select("set_id", "smallest")
+    names = names.join(smallest, "set_id", "left").select(
+        "set_id", F.coalesce("smallest", "component_id").alias("component_id")).checkpoint()
     grouped = sketches.select("doc_id", "n", "set_id").join(names, "set_id", "left")
     return grouped.select(F.col("doc_id").alias(doc_id), F.col("n").alias("n_shingles"),
                           F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
