@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlytics.llm.ngram_join import connected_components
-from loanlytics.llm.tables import read_corpus
+from loanlytics.llm.tables import read_corpus, stored
 from loanlytics.sources.workspace import shared_root
 
 SHINGLE_WORDS = 2
@@ -121,10 +121,10 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     """(bucket, set_id, n, support) of buckets with several sets; ``support`` counts the sets met in all buckets."""
     rows = sketches.select("set_id", "n", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    members = rows.join(shared.select("bucket"), "bucket").distinct().checkpoint()
+    members = stored(rows.join(shared.select("bucket"), "bucket").distinct())
     sizes = members.groupBy("bucket").count()
     support = members.join(sizes, "bucket").groupBy("set_id").agg(F.sum("count").alias("support"))
-    return members.join(support, "set_id").checkpoint()
+    return stored(members.join(support, "set_id"))
 
 
 def _hubs(members: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def _stars(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame
     A set whose hub is similar to a stronger one moves on to that, so that a
     group of near copies has one hub, mostly the text they were made from.
     """
-    stars = _measured(_hubs(members), sets, percent).checkpoint()
+    stars = stored(_measured(stored(_hubs(members)), sets, percent))
     links = stars.where("similar").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
     while True:
         onward = stars.where("similar").select(F.col("set_id").alias("hub"), F.col("hub").alias("next"))
@@ -241,11 +241,11 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 def _links(docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of the sets that are linked with others."""
     members = _bucket_members(sketches)
-    sets = _full_sets(docs, members.select("set_id").distinct(), words).checkpoint()
+    sets = stored(_full_sets(docs, members.select("set_id").distinct(), words))
     stars, links = _stars(members, sets, percent)
-    links = links.checkpoint()
-    left = _pairs_left(members, stars, connected_components(links), percent).withColumnsRenamed({"a": "hub", "b": "set_id"})
-    more = _measured(left.checkpoint(), sets, percent).where("similar")
+    links = stored(links)
+    left = stored(_pairs_left(members, stars, stored(connected_components(links)), percent))
+    more = stored(_measured(left.withColumnsRenamed({"a": "hub", "b": "set_id"}), sets, percent).where("similar"))
     return connected_components(links.union(more.select(F.col("hub").alias("a"), F.col("set_id").alias("b"))))
 
 
@@ -259,7 +259,7 @@ def group_by_minhash(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     shared_root(docs.sparkSession)
     docs = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("binary").alias("text"))
-    sketches = _sketches(docs, words).checkpoint()
+    sketches = stored(_sketches(docs, words))
     components = _links(docs, sketches.where("n > 0"), words, percent)
     names = sketches.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("component_id")).checkpoint()
     linked = components.withColumnRenamed("node", "set_id").checkpoint()

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlytics.llm.tables import read_corpus
+from loanlytics.llm.tables import read_corpus, stored
 from loanlytics.llm.words import ascii_lower, shingle_hashes, white_space_words
 from loanlytics.sources.workspace import shared_root
 
@@ -171,15 +171,16 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     similarity of at least ``percent`` in a hundred.
     """
     shared_root(docs.sparkSession)
-    prefixes = token_prefixes(docs, doc_id, text, words, percent).checkpoint()
+    prefixes = stored(token_prefixes(docs, doc_id, text, words, percent))
     representatives = prefixes.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select(
         "set_id", _id_cell(F.col("doc_id")).alias("cell"))
-    tokens = prefixes.select("set_id", "n", F.posexplode("prefix").alias("at", "token"))
+    distinct = stored(prefixes.dropDuplicates(["set_id"]))  # copies add nothing to the lists of tokens
+    tokens = distinct.select("set_id", "n", F.posexplode("prefix").alias("at", "token"))
     in_several = tokens.groupBy("token").agg(
         F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("rows")).where(
         "low < high").select("token", "rows")
-    tokens = tokens.join(in_several, "token").dropDuplicates(["token", "set_id"])
-    tokens = tokens.join(tokens.groupBy("set_id").agg(F.sum("rows").alias("support")), "set_id").drop("rows").checkpoint()
+    tokens = tokens.join(in_several, "token")
+    tokens = stored(tokens.join(tokens.groupBy("set_id").agg(F.sum("rows").alias("support")), "set_id").drop("rows"))
 
     n_sets = prefixes.agg(F.approx_count_distinct("set_id")).first()[0]
     grouped = tokens.withColumn("component", F.col("set_id"))
@@ -187,17 +188,17 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     while left:
         exhaustive = left <= PAIRS_PER_TEXT * n_sets
         pairs = _all_pairs(grouped, percent) if exhaustive else _leader_pairs(grouped, attempt, percent)
-        links = _similar(pairs.checkpoint(), docs, representatives, doc_id, text, words, percent).checkpoint()
+        links = stored(_similar(stored(pairs), docs, representatives, doc_id, text, words, percent))
         edges = links if edges is None else edges.union(links)
         components = connected_components(edges)
         if exhaustive:
             break
-        grouped = _with_components(tokens, components).checkpoint()
+        grouped = stored(_with_components(tokens, components))
         before, left, attempt = left, _pairs_left(grouped), attempt + 1
         if left > before * WORTH_ANOTHER:
             # the texts that leaders could link are linked: the rest is compared pair by pair
-            pairs = _all_pairs(grouped, percent).checkpoint()
-            links = _similar(pairs, docs, representatives, doc_id, text, words, percent).checkpoint()
+            pairs = stored(_all_pairs(grouped, percent))
+            links = stored(_similar(pairs, docs, representatives, doc_id, text, words, percent))
             components = connected_components(edges.union(links))
             break
     return _name_groups(docs, prefixes, components, doc_id, text)
