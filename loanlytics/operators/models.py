@@ -80,7 +80,7 @@ def penalised_logistic(features: str, n_rows: int, c: float = 1.0, penalty: str
 
 
 def forest(features: str, label: str = "label", num_trees: int = 100, max_depth: int = 10,
-           subset: str = "2", min_instances: int = 1, seed: int = SEED) -> RandomForestClassifier:
+           subset: str = "sqrt", min_instances: int = 1, seed: int = SEED) -> RandomForestClassifier:
     """Bootstrap random forest with gini impurity and 32 bins."""
     return RandomForestClassifier(
         featuresCol=features,

@@ -6,8 +6,6 @@ folds and candidates (a handful of model fits), never over data rows.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +15,7 @@ from loanlytics.operators import encoding as E
 from loanlytics.operators import metrics as MT
 from loanlytics.operators import models as M
 from loanlytics.operators import sampling as S
+from loanlytics.operators.batched_logistic import fit_together, score_held_out
 from loanlytics.plans.applicant_tables import MODELLING_ROWS_SQL, modelling_rows
 from loanlytics.schemas import CORE_FEATURES, CORE_SHORT_NAMES
 from loanlytics.sources.sinks import write_parquet
@@ -212,54 +211,13 @@ def _fit_input(df: DataFrame, n_rows: int) -> DataFrame:
     return df.repartition(max(1, min(wanted, ceiling)), "id").sortWithinPartitions("id").cache()
 
 
-def _fold_fits(train: DataFrame, columns: list[str], folds: int, candidates: list[tuple[float, str]],
-               out_path: str, parallelism: int = 8, tol: float = 1e-6) -> DataFrame:
-    """Scores every held-out fold with every candidate; z-scores fitted per fold.
-
-    Writes (c, penalty, fold, id, label, probability) to ``out_path`` and
-    returns it. All (fold, candidate) fits are submitted to one small
-    thread pool, as MLlib's own tuning does, so slow fits overlap; cached
-    fold inputs are released afterwards.
-    """
-    prepared = []
-    cached = []
-    for f in range(folds):
-        fitting = train.where(F.col("fold") != f)
-        held = train.where(F.col("fold") == f)
-        stats = E.fit_population_stats(fitting, columns)
-        fz = E.apply_population_z(fitting, stats, columns, keep=["id", "label"], as_array="_z")
-        hz = E.apply_population_z(held, stats, columns, keep=["id", "label"], as_array="_z")
-        fz = M.with_double_label(M.with_vector(fz, "_z", "_x"))
-        hz = M.with_double_label(M.with_vector(hz, "_z", "_x")).cache()
-        n_fit = fz.count()
-        fz = _fit_input(fz, n_fit)
-        cached += [fz, hz]
-        prepared.append((f, fz, hz, n_fit))
-
-    def run(task):
-        (f, fz, hz, n_fit), (c, pen) = task
-        model = M.penalised_logistic("_x", n_fit, c, pen, "_label_d", tol=tol).fit(fz)
-        return M.positive_probability(model.transform(hz), ["id", "label"]).select(
-            F.lit(c).alias("c"), F.lit(pen).alias("penalty"), F.lit(f).alias("fold"),
-            "id", "label", "probability")
-
-    tasks = [(p, cand) for p in prepared for cand in candidates]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        parts = list(pool.map(run, tasks))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    written = write_parquet(out, out_path)
-    for df in cached:
-        df.unpersist()
-    return written
-
-
 def cross_validate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold ROC area of the L2 logistic regression, per fold and on average."""
     train = S.assign_folds(_exact_split_rows(spark, data_dir).where(F.col("split") == "train"), "id", 5)
     train = write_parquet(train, job_path(spark, data_dir, "cross_validate", "folds"))
-    scored = _fold_fits(train, CORE_FEATURES, 5, [(1.0, "l2")], job_path(spark, data_dir, "cross_validate", "scored"))
+    fits = fit_together(train, CORE_FEATURES, [(1.0, "l2")], folds=5)
+    scored = write_parquet(score_held_out(train, CORE_FEATURES, fits, ["id", "label"]),
+                           job_path(spark, data_dir, "cross_validate", "scored"))
     auc = MT.roc_auc_score(scored, "probability", "label", ["fold"])
     sizes = train.groupBy("fold").agg(F.count(F.lit(1)).alias("n_valid"))
     total = train.agg(F.count(F.lit(1)).alias("_n"))
@@ -293,7 +251,9 @@ def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     train = S.assign_folds(rows.where(F.col("split") == "train"), "id", 5, stratify="label")
     train = write_parquet(train, job_path(spark, data_dir, "grid_search", "folds"))
     candidates = [(c, p) for c in GRID_C for p in GRID_PENALTIES]
-    scored = _fold_fits(train, columns, 5, candidates, job_path(spark, data_dir, "grid_search", "scored"))
+    fits = fit_together(train, columns, candidates, folds=5)
+    scored = write_parquet(score_held_out(train, columns, fits, ["id", "label"]),
+                           job_path(spark, data_dir, "grid_search", "scored"))
     auc = MT.roc_auc_score(scored, "probability", "label", ["c", "penalty", "fold"])
     means = auc.groupBy("c", "penalty").agg(F.avg("auc").alias("mean_auc"))
     order = Window.orderBy(F.col("mean_auc").desc_nulls_last(), F.col("c"), F.col("penalty"))
@@ -307,23 +267,15 @@ def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refit_best(spark, data_dir, rows, columns, c, penalty) -> None:
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    stats = E.fit_population_stats(train, columns)
-    tz = M.with_double_label(M.with_vector(
-        E.apply_population_z(train, stats, columns, ["id", "label"], "_z"), "_z", "_x"))
-    n = tz.count()
-    tz = _fit_input(tz, n)
-    hz = M.with_double_label(M.with_vector(
-        E.apply_population_z(test, stats, columns, ["id", "label"], "_z"), "_z", "_x"))
-    model = M.penalised_logistic("_x", n, c, penalty, "_label_d", tol=1e-6).fit(tz)
-    scored = write_parquet(M.positive_probability(model.transform(hz), ["id", "label"]),
+    rows = write_parquet(rows, job_path(spark, data_dir, "grid_search", "rows"))
+    fits = fit_together(rows.where(F.col("split") == "train"), columns, [(c, penalty)])
+    scored = score_held_out(rows.where(F.col("split") == "test"), columns, fits, ["id", "label"])
+    scored = write_parquet(scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double")),
                            job_path(spark, data_dir, "grid_search", "best_scored"))
     hard = MT.hard_metrics(MT.confusion_wide(scored))
     auc = MT.roc_auc_score(scored, "probability", "label")
     report = hard.crossJoin(auc).select(F.lit(c).alias("c"), F.lit(penalty).alias("penalty"), "*")
     write_parquet(report, job_path(spark, data_dir, "grid_search", "best_on_test"))
-    tz.unpersist()
 
 
 # ---------------------------------------------------------------- publish
