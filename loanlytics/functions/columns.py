@@ -58,9 +58,24 @@ def recent_flag(month: str | Column, since: int = RECENT_MONTH) -> Column:
     return F.when(col_(month) >= F.lit(since), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+# casts also take Java's own notations, such as 6d or 0x1p3
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def month_offset(text: str | Column) -> Column:
-    """Month offset from text or a number, truncated toward zero; junk gives null."""
-    return col_(text).cast("string").try_cast("double").try_cast("int")
+    """Month offset from numeric text or a number, truncated toward zero; other text gives null."""
+    value = col_(text).cast("string")
+    return F.when(value.rlike(_DECIMAL), value.try_cast("double")).try_cast("int")
+
+
+def utc_day(time: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_week(time: str | Column) -> Column:
+    """The Monday of a timestamp's week in UTC."""
+    return F.trunc(utc_day(time), "week")
 
 
 def decision(prediction: str | Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlytics.functions.columns import RECENT_MONTH
+from loanlytics.schemas import OVERDUE_CODES
 
 
 def history_stats(credit: DataFrame, since: int = RECENT_MONTH) -> DataFrame:
@@ -125,3 +126,76 @@ def status_counts_by_month(credit: DataFrame) -> DataFrame:
     return counts.select(
         "months_balance", "status", "n", (F.col("n") / F.sum("n").over(per_month)).alias("share")
     )
+
+
+def status_roll_rates(credit: DataFrame) -> DataFrame:
+    """Moves between neighbouring months: (from_status, to_status, n, share of all moves from there).
+
+    An id has one status a month, the smallest of several. Each status is put
+    under its own month and, as the one before, under the next, so that a move
+    is one group of two; gaps give groups of one and are never bridged. A hot
+    id holds as many groups as months, spread by (id, month).
+    """
+    monthly = credit.where(F.col("months_balance").isNotNull() & F.col("status").isNotNull()).groupBy(
+        "id", "months_balance").agg(F.min("status").alias("status"))
+    ends = monthly.select("id", F.explode(F.array(
+        F.struct(F.col("months_balance").alias("month"), F.lit(None).cast("string").alias("before"), F.col("status").alias("now")),
+        F.struct((F.col("months_balance") + 1).alias("month"), F.col("status").alias("before"), F.lit(None).cast("string").alias("now")),
+    )).alias("e")).select("id", "e.*")
+    moves = ends.groupBy("id", "month").agg(F.max("before").alias("from_status"), F.max("now").alias("to_status")).where(
+        F.col("from_status").isNotNull() & F.col("to_status").isNotNull())
+    counts = moves.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
+    all_from = F.sum("n").over(Window.partitionBy("from_status"))
+    return counts.select("from_status", "to_status", "n", (F.col("n") / all_from).alias("share"))
+
+
+def vintage_overdue_rates(credit: DataFrame, bands: int = 6) -> DataFrame:
+    """Vintage curves: who of those that started in a month was overdue by each month since.
+
+    Columns: first_month, months_since_start, band, n_ids (with a history that
+    long), n_reached (of these, with a status from ``band`` up by then) and
+    share_reached. An id gives its span and the first month in which it reached
+    each band, nothing per month. Equal ones are counted before the months are
+    laid out, so that step grows with the lengths of histories, not with ids.
+    """
+    dated = credit.where(F.col("months_balance").isNotNull())
+    severity = F.when(F.col("status").isin(*OVERDUE_CODES), F.col("status").try_cast("int"))
+    cells = dated.groupBy("id", severity.alias("severity")).agg(
+        F.min("months_balance").alias("lo"), F.max("months_balance").alias("hi"))
+    first_at = [F.min(F.when(F.col("severity") >= band, F.col("lo"))).alias(f"b{band}") for band in range(bands)]
+    per_id = cells.groupBy("id").agg(F.min("lo").alias("first_month"), F.max("hi").alias("last_month"), *first_at)
+    spans = per_id.select(
+        "first_month", (F.col("last_month") - F.col("first_month")).alias("span"),
+        F.posexplode(F.array(*[F.col(f"b{band}") - F.col("first_month") for band in range(bands)])).alias("band", "at"))
+    counted = spans.groupBy("first_month", "band", "span", "at").agg(F.count(F.lit(1)).alias("n"))
+    # a vintage has at most (months + 1)^2 / 2 such counts a band, whatever its number of ids
+    by_month = counted.select("first_month", "band", "n", "at", F.explode(F.sequence(F.lit(0), "span")).alias("months_since_start"))
+    return by_month.groupBy("first_month", "months_since_start", "band").agg(
+        F.sum("n").alias("n_ids"),
+        F.sum(F.when(F.col("at") <= F.col("months_since_start"), F.col("n")).otherwise(0)).alias("n_reached"),
+    ).withColumn("share_reached", F.col("n_reached") / F.col("n_ids"))
+
+
+def history_snapshots(credit: DataFrame, cut_offs: list[int], outcome_months: int = 12) -> DataFrame:
+    """What each id's history shows at several cut-off months, from one pass over it.
+
+    One row per id and cut-off with a known month: ``credit_history_length``
+    and ``recent_activity`` (a month in the last five) come from months up to
+    the cut-off alone, ``next_status`` is the most frequent status of the
+    ``outcome_months`` after it, ties to the smallest code.
+    """
+    month = F.col("months_balance")
+    cells = credit.where(month.isNotNull()).groupBy("id", "status").agg(*[
+        column for i, at in enumerate(cut_offs) for column in (
+            F.min(F.when(month <= at, month)).alias(f"lo{i}"), F.max(F.when(month <= at, month)).alias(f"hi{i}"),
+            F.count_if((month > at) & (month <= at + outcome_months)).alias(f"n{i}"))])
+    snapshots = F.explode(F.array(*[F.struct(
+        F.lit(at).alias("cut_off"), F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi"), F.col(f"n{i}").alias("n"))
+        for i, at in enumerate(cut_offs)])).alias("s")
+    voted = F.when((F.col("n") > 0) & F.col("status").isNotNull(), F.struct((-F.col("n")).alias("votes"), "status"))
+    per_id = cells.select("id", "status", snapshots).select("id", "status", "s.*").groupBy("id", "cut_off").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min(voted).alias("mode"))
+    return per_id.where(F.col("lo").isNotNull()).select(
+        "id", "cut_off", (F.col("hi") - F.col("lo")).alias("credit_history_length"),
+        (F.col("hi") >= F.col("cut_off") + RECENT_MONTH).cast("int").alias("recent_activity"),
+        F.col("mode.status").alias("next_status"))

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlytics.functions.columns import utc_day
 from loanlytics.operators import decisions as D
 from loanlytics.sources import tables
 from loanlytics.sources.sinks import write_parquet
@@ -107,7 +108,7 @@ def approval_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily approval rate per income type over each request's current decision."""
     latest = D.latest_per_key(tables.decision_log(spark, data_dir), "request_id", "request_id")
     docs = latest.select(
-        F.to_date("_doc.logged_at").alias("day"),
+        utc_day("_doc.logged_at").alias("day"),
         F.col("_doc.input_data.name_income_type").alias("name_income_type"),
         F.col("_doc.prediction").alias("prediction"),
     )

@@ -187,6 +187,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select("model", "tn", "fp", "fn", "tp", "accuracy", "auc_hard")
 
 
+def fit_rows(train: DataFrame) -> DataFrame:
+    """Training rows cached for a fit; the caller unpersists them."""
+    return _fit_input(train, train.count())
+
+
 # ---------------------------------------------------------------- cross-validation
 
 
