@@ -39,6 +39,17 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
 
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write rows as CSV with a header, such that ``read_csv`` gives every value back.
+
+    Text is quoted where it must be, with its quotes doubled; null is an empty
+    field and empty text a pair of quotes.
+    """
+    df.write.mode(mode).options(
+        header=True, lineSep="\n", quote='"', escape='"', nullValue="", emptyValue='""',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
 def to_json_record(columns: list[str]) -> F.Column:
     """One JSON object text per row; null values stay as JSON null."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})

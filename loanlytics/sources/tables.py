@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loanlytics.schemas import TABLE_SCHEMAS
 
@@ -43,12 +44,24 @@ def decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             header: bool = True) -> DataFrame:
-    """CSV with a header row; a declared schema is used when given, else types are inferred."""
-    reader = spark.read.option("header", header)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+             header: bool = True, corrupt: str | None = None) -> DataFrame:
+    """CSV with a header row; a declared schema is used when given, else types are inferred.
+
+    Quoted text is taken as it stands: line breaks, doubled quotes, backslashes
+    and outer spaces are kept, and ``""`` is empty text where nothing is null.
+    ``corrupt`` names a column for the text of rows that don't fit the schema.
+    A quoted line break hides where rows start, so each file is read by one task.
+    """
+    reader = spark.read.options(
+        header=header, multiLine=True, lineSep="\n", quote='"', escape='"', emptyValue="",
+        # stands for an unquoted empty field while a row is parsed, so no text may equal it
+        nullValue=f"null-{uuid.uuid4()}")
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    if corrupt:
+        schema = StructType([*schema.fields, StructField(corrupt, StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", corrupt)
+    return reader.schema(schema).csv(path)
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
@@ -69,7 +82,7 @@ def read_request_files(spark: SparkSession, folder: str, glob: str = "*.json") -
 
     Each file is read whole (a pretty-printed body may span lines); the file
     name identifies the upload and the file's modification time stands in
-    for the receipt time. The result has the raw request columns
+    for the receipt time; an empty file has an empty body and no time. The result has the raw request columns
     (request_id, received_at, file_name, body), with request_id a stable
     hash of the file path, so the usual parse, validation and scoring steps
     apply unchanged.
@@ -77,9 +90,21 @@ def read_request_files(spark: SparkSession, folder: str, glob: str = "*.json") -
     from pyspark.sql import functions as F
 
     raw = spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("request_id"),
+
+    def one_form(path: str) -> F.Column:  # file:/a and file:///a are the same
+        return F.regexp_replace(path, "^file:/+", "file:/")
+
+    path = one_form("_metadata.file_path")
+    read = raw.select(
+        F.xxhash64(path).alias("request_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("body"),
     )
+    # Spark lists empty files, but reads none of them
+    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path string").select(one_form("path").alias("path"))
+    empty = listed.join(raw.select(path.alias("path")), "path", "left_anti")
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    return read.unionByName(empty.select(
+        F.xxhash64("path").alias("request_id"), F.lit(None).cast("timestamp").alias("received_at"),
+        name.alias("file_name"), F.lit("").alias("body")))
