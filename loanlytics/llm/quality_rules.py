@@ -22,8 +22,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlytics.llm.tables import read_corpus
+from loanlytics.llm.tables import read_corpus, stored
 from loanlytics.llm.words import WHITE_SPACE, bind, positions, white_space_words
+from loanlytics.sources.workspace import shared_root
 
 MIN_WORDS = 50
 SYMBOLS = "#*$%&|<>"
@@ -160,9 +161,10 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document, whether it fails the base rules, and the final verdict."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_corpus(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    good = docs.join(labels, "doc_id").select(text_measures(F.col("text")).alias("m")).select("m.*")
-    cutoffs = certified_cutoffs(good)
-    measured = docs.select("doc_id", text_measures(F.col("text")).alias("m")).select("doc_id", "m.*")
+    shared_root(spark)
+    # texts are measured once, and only their few numbers meet the labels
+    measured = stored(docs.select("doc_id", text_measures(F.col("text")).alias("m")).select("doc_id", "m.*"))
+    cutoffs = certified_cutoffs(measured.join(labels, "doc_id"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
