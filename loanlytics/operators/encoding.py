@@ -1,18 +1,19 @@
 """Category codes, one-hot encodings, polynomial terms and feature scaling.
 
-Vocabularies are fitted with one distributed aggregate. Only the fitted
-vocabulary (distinct values of a categorical column, checked against
-``MAX_CATEGORIES``) reaches the driver, where it becomes a literal map
-expression; encoding itself is a projection that stays in generated code.
+Vocabularies are fitted with one distributed aggregate and stay tables: codes
+are joined to the rows. Only where values become columns of their own does the
+vocabulary reach the driver, which then checks it against ``MAX_CATEGORIES``.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlytics.operators.order import numbered
+
 MAX_CATEGORIES = 10_000
 
 
@@ -30,16 +31,24 @@ def category_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def fit_category_codes(df: DataFrame, columns: list[str], order: str = "frequency") -> DataFrame:
     """Integer codes per column value: by descending frequency (ties by value) or alphabetically.
 
-    The window runs over the vocabulary table (distinct values only).
+    Distinct values are numbered by ranges of the order, so a column may have any number of them.
     """
-    counts = category_counts(df, columns)
-    if order == "frequency":
-        w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value"))
-    elif order == "alphabet":
-        w = Window.partitionBy("column_name").orderBy(F.col("value"))
-    else:
+    orders = {"frequency": [F.col("n").desc(), F.col("value")], "alphabet": [F.col("value")]}
+    if order not in orders:
         raise ValueError(f"unknown order {order!r}")
-    return counts.select("column_name", "value", "n", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    return numbered(category_counts(df, columns), "column_name", orders[order], "code").select(
+        "column_name", "value", "n", "code")
+
+
+def with_codes(df: DataFrame, codes: DataFrame, columns: list[str], suffix: str = "_code") -> DataFrame:
+    """Adds the fitted code of each column's value, null for null or unseen ones.
+
+    Codes are joined, not held by the driver: Spark broadcasts them where they are small.
+    """
+    for c in columns:
+        values = codes.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("code").alias(f"{c}{suffix}"))
+        df = df.join(values, df[c].cast("string") == F.col("_value"), "left").drop("_value")
+    return df
 
 
 def collect_vocabulary(codes: DataFrame, max_values: int = MAX_CATEGORIES) -> dict[str, list[str]]:

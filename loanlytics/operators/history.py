@@ -199,3 +199,23 @@ def history_snapshots(credit: DataFrame, cut_offs: list[int], outcome_months: in
         "id", "cut_off", (F.col("hi") - F.col("lo")).alias("credit_history_length"),
         (F.col("hi") >= F.col("cut_off") + RECENT_MONTH).cast("int").alias("recent_activity"),
         F.col("mode.status").alias("next_status"))
+
+
+def settled_months(loads: DataFrame) -> DataFrame:
+    """(id, months_balance, status, n_statuses): each month's status by its last load, ties to the smallest code.
+
+    ``n_statuses`` counts the distinct codes that the month has had. Rows
+    without a month or status settle nothing.
+    """
+    usable = loads.where(F.col("months_balance").isNotNull() & F.col("status").isNotNull())
+    cells = usable.groupBy("id", "months_balance", "status").agg(F.max(F.unix_micros("loaded_at")).alias("loaded"))
+    last = F.min(F.struct((-F.col("loaded")).alias("newest"), "status"))
+    return cells.groupBy("id", "months_balance").agg(last.alias("last"), F.count(F.lit(1)).alias("n_statuses")).select(
+        "id", "months_balance", "last.status", "n_statuses")
+
+
+def most_frequent_status(rows: DataFrame) -> DataFrame:
+    """(id, status) with most rows of each id, ties to the smallest code; null statuses have no vote."""
+    counts = rows.where(F.col("status").isNotNull()).groupBy("id", "status").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("votes"), "status")).alias("mode")).select(
+        "id", "mode.status")

@@ -43,6 +43,9 @@ CREDIT_SCHEMA = T.StructType(
     ]
 )
 
+# The repayment history as it was loaded.
+HISTORY_LOADS_SCHEMA = T.StructType([*CREDIT_SCHEMA.fields, T.StructField("loaded_at", T.TimestampType())])
+
 REQUEST_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -79,6 +82,7 @@ TABLE_SCHEMAS = {
     "credit_record": CREDIT_SCHEMA,
     "scoring_requests": REQUEST_SCHEMA,
     "decision_log": DECISION_LOG_SCHEMA,
+    "history_loads": HISTORY_LOADS_SCHEMA,
 }
 
 # The six model inputs, in feature-vector order.

@@ -35,6 +35,10 @@ def credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "credit_record")
 
 
+def history_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "history_loads")
+
+
 def scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_requests")
 

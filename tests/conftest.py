@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["application_record", "credit_record", "scoring_requests", "decision_log"]
+TABLES = ["application_record", "credit_record", "scoring_requests", "decision_log", "history_loads"]
 
 
 def data_dir(scale: str) -> str:

@@ -13,7 +13,8 @@ from loanlytics.plans import portfolio
 @pytest.mark.parametrize("job,sql", [
     (portfolio.vintage_overdue_rates, portfolio.VINTAGE_OVERDUE_RATES_SQL),
     (portfolio.status_roll_rates, portfolio.STATUS_ROLL_RATES_SQL),
-], ids=["vintages", "roll_rates"])
+    (portfolio.labels_after_corrections, portfolio.LABELS_AFTER_CORRECTIONS_SQL),
+], ids=["vintages", "roll_rates", "corrections"])
 def test_matches_reference(spark, job, sql, scale):
     assert_same(job(spark, data_dir(scale)), duck(data_dir(scale)), sql)
 

@@ -148,3 +148,15 @@ def test_wide_table_is_z_scored_on_train_rows(spark, small_dir):
     assert all(v is None or abs(v) < 1e-9 for v in stats)
     splits = {r.split: r["count"] for r in wide.groupBy("split").count().collect()}
     assert splits["test"] == math.ceil(0.3 * (splits["test"] + splits["train"]))
+
+
+def test_codes_have_no_limit_on_distinct_values(spark):
+    from loanlytics.operators import encoding as EN
+
+    rows = spark.range(12_000).select((F.col("id") % 11_000).cast("string").alias("many"), F.lit("x").alias("one"))
+    codes = EN.fit_category_codes(rows, ["many", "one"], "frequency")
+    found = {(r.column_name, r.value): r.code for r in codes.collect()}
+    order = sorted((str(i) for i in range(11_000)), key=lambda v: (-(1 + (int(v) < 1000)), v))
+    assert found == {("one", "x"): 0} | {("many", v): i for i, v in enumerate(order)}
+    coded = EN.with_codes(rows, codes, ["many", "one"])
+    assert coded.where("one_code != 0").count() == 0 and coded.agg(F.max("many_code")).first()[0] == 10_999
