@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from loanlytics.functions.columns import utc_day
 from loanlytics.operators import decisions as D
 from loanlytics.sources import tables
+from loanlytics.sources.keyed_table import merge_newest
 from loanlytics.sources.sinks import write_parquet
-from loanlytics.sources.workspace import job_path, path_exists
+from loanlytics.sources.workspace import job_path
 
 
 def flatten_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,37 +23,21 @@ def flatten_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(flat, job_path(spark, data_dir, "relational_log", "flat"))
 
 
-def merge_into_relational_log(spark: SparkSession, path: str, documents: DataFrame) -> DataFrame:
-    """Merges decision documents into the keyed relational log stored at ``path``.
+def merge_into_relational_log(spark: SparkSession, path: str, documents: DataFrame, replace: bool = False) -> DataFrame:
+    """Merges decision documents into the relational log at ``path``, which has one row per request.
 
-    New request ids are inserted and older documents replaced. The merged
-    state is checkpointed to the shared checkpoint folder before the table is
-    rewritten, so the write never reads the files it replaces; re-running
-    a batch leaves the table unchanged. Only a missing table counts as empty:
-    if the stored log can't be read, the merge fails and leaves it as it is.
+    New request ids are inserted and older documents replaced; merging a batch
+    again changes nothing. Only the parts of the log that hold the batch's
+    requests are written, and the log changes once all are there: if the merge
+    fails, or can't read the stored log, the log stays as it is.
     """
-    incoming = D.current_log_rows(documents)
-    existing = spark.read.parquet(path) if path_exists(spark, path) else incoming.limit(0)
-    merged = D.merge_current(existing, incoming).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return merge_newest(spark, path, D.current_log_rows(documents), "request_id", ["logged_at", "log_id"], replace=replace)
 
 
 def upsert_relational_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All decision documents merged, in two batches, into an initially empty keyed log.
-
-    Documents are merged by logged date halves and then the whole log again,
-    which must leave the state unchanged.
-    """
-    log = tables.decision_log(spark, data_dir)
-    path = job_path(spark, data_dir, "relational_log", "by_request")
-    empty = D.current_log_rows(log).limit(0)
-    empty.write.mode("overwrite").parquet(path)
-    first_half = log.where(F.col("logged_at") < F.lit(datetime(2026, 2, 15, tzinfo=timezone.utc)))
-    rest = log.where(~(F.col("logged_at") < F.lit(datetime(2026, 2, 15, tzinfo=timezone.utc))))
-    merge_into_relational_log(spark, path, rest)
-    merge_into_relational_log(spark, path, first_half)
-    return merge_into_relational_log(spark, path, log)
+    """All decision documents merged into an initially empty relational log."""
+    path = job_path(spark, data_dir, "relational_log", "requests")
+    return merge_into_relational_log(spark, path, tables.decision_log(spark, data_dir), replace=True)
 
 
 def search_decision_log(spark: SparkSession, data_dir: str, start: str = "2026-02-01",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
+def numbered_folders(spark: SparkSession, path: str, name: str, holding: str = "") -> list[int]:
+    """The numbers n of the folders ``<path>/<name>=<n>``, or of those that hold the file ``holding``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{name}=*", holding).rstrip("/"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [int(re.search(rf"/{name}=(\d+)", file.getPath().toString())[1]) for file in found or []]
+
+
 def dataset_tag(data_dir: str) -> str:
     """Short stable name for an input folder, so runs over different inputs never collide."""
     norm = os.path.abspath(data_dir).rstrip("/")

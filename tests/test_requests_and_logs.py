@@ -127,12 +127,14 @@ def test_unreadable_log_is_never_replaced(spark, small_dir, tmp_path):
 
     from loanlytics.plans.monitoring import merge_into_relational_log
     from loanlytics.sources import tables
+    from loanlytics.sources.workspace import numbered_folders
 
     log = tables.decision_log(spark, small_dir)
-    path = tmp_path / "log"
-    merge_into_relational_log(spark, str(path), log)
-    (path / "part-damaged.parquet").write_bytes(b"made up: no Parquet file")
-    before = sorted(x.name for x in path.iterdir())
+    merge_into_relational_log(spark, str(tmp_path), log)
+    for bucket in (tmp_path / "version=1" / "rows").glob("bucket=*"):
+        (bucket / "part-damaged.parquet").write_bytes(b"made up: no Parquet file")
+    before = sorted((tmp_path / "version=1").rglob("*"))
     with pytest.raises(Exception):
-        merge_into_relational_log(spark, str(path), log.limit(3))
-    assert sorted(x.name for x in path.iterdir()) == before
+        merge_into_relational_log(spark, str(tmp_path), log.limit(3))
+    assert sorted((tmp_path / "version=1").rglob("*")) == before
+    assert numbered_folders(spark, str(tmp_path), "version", "places/_SUCCESS") == [1]
