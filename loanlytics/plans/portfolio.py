@@ -22,13 +22,14 @@ def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.status_roll_rates(tables.credit_history(spark, data_dir))
 
 
-def labels_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def labels_after_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Applicants' labels by all loaded rows and by the corrected history, in which each month counts once.
 
-    The corrected history is published as a table of one row per id and month.
+    The corrected history is published as a table of one row per id and month,
+    at ``output`` for jobs that keep one of their own.
     """
     loads = tables.history_loads(spark, data_dir)
-    months = write_parquet(H.settled_months(loads), job_path(spark, data_dir, "corrected_history"))
+    months = write_parquet(H.settled_months(loads), output or job_path(spark, data_dir, "corrected_history"))
     voted = H.most_frequent_status(loads).withColumnRenamed("status", "voted_status")
     corrected = H.most_frequent_status(months).withColumnRenamed("status", "corrected_status")
     counts = months.groupBy("id").agg(F.count_if(F.col("n_statuses") > 1).alias("n"))

@@ -62,17 +62,11 @@ def scaler_path(spark: SparkSession, data_dir: str) -> str:
     return job_path(spark, data_dir, "models", "scaler")
 
 
-def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split 70/30 by applicant, fit the no-centring scaler on train rows, write both sets.
-
-    The scaler sees train rows only and is saved for the scoring jobs. Train
-    and test rows are written as separate Parquet tables; the result is
-    their union as written.
-    """
-    rows = S.split_by_hash(modelling_rows(spark, data_dir), "id", 0.7)
-    rows = write_parquet(rows, job_path(spark, data_dir, "training_sets", "_staged"))
+def _write_scaled_sets(spark: SparkSession, data_dir: str, folder: str, scaler_to: str) -> DataFrame:
+    """Both sets of ``prepare_training_sets`` as written below ``folder``, with the scaler saved to ``scaler_to``."""
+    rows = write_parquet(S.split_by_hash(modelling_rows(spark, data_dir), "id", 0.7), f"{folder}/_staged")
     scaler = M.fit_unit_variance_scaler(rows.where(F.col("split") == "train"))
-    scaler.write().overwrite().save(scaler_path(spark, data_dir))
+    scaler.write().overwrite().save(scaler_to)
     scaled = scaler.transform(rows).select(
         "id",
         "split",
@@ -80,20 +74,41 @@ def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         vector_to_array(F.col(M.FEATURES_VEC)).alias("features"),
         vector_to_array(F.col(M.SCALED_VEC)).alias("scaled_features"),
     )
-    train = write_parquet(scaled.where(F.col("split") == "train"), job_path(spark, data_dir, "training_sets", "train"))
-    test = write_parquet(scaled.where(F.col("split") == "test"), job_path(spark, data_dir, "training_sets", "test"))
+    train = write_parquet(scaled.where(F.col("split") == "train"), f"{folder}/train")
+    test = write_parquet(scaled.where(F.col("split") == "test"), f"{folder}/test")
     return train.unionByName(test)
 
 
+def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split 70/30 by applicant, fit the no-centring scaler on train rows, write both sets.
+
+    The scaler sees train rows only and is saved for the scoring jobs. Train
+    and test rows are written as separate Parquet tables; the result is
+    their union as written. Jobs that fit models write sets of their own and
+    leave these as they are.
+    """
+    return _write_scaled_sets(spark, data_dir, job_path(spark, data_dir, "training_sets"), scaler_path(spark, data_dir))
+
+
+def _own_scaled_sets(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    folder = job_path(spark, data_dir, job)
+    return _write_scaled_sets(spark, data_dir, folder, f"{folder}/scaler")
+
+
+def _own_standardized_sets(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return write_parquet(standardize_features(spark, data_dir), job_path(spark, data_dir, job, "z"))
+
+
 def scale_without_centering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feature sample deviation and scaling factor over the training rows.
 
     The same training rows also fit and publish the MLlib scaler that the
     scoring jobs load.
     """
-    prepare_training_sets(spark, data_dir)
-    rows = S.split_by_hash(modelling_rows(spark, data_dir), "id", 0.7)
-    return E.fit_sample_std(rows.where(F.col("split") == "train"), CORE_FEATURES)
+    rows = S.split_by_hash(modelling_rows(spark, data_dir), "id", 0.7).where(F.col("split") == "train")
+    rows = write_parquet(rows, job_path(spark, data_dir, "scale_without_centering"))
+    M.fit_unit_variance_scaler(rows).write().overwrite().save(scaler_path(spark, data_dir))
+    return E.fit_sample_std(rows, CORE_FEATURES)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +128,7 @@ def _train_test(df: DataFrame, array_col: str) -> tuple[DataFrame, DataFrame]:
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregularised logistic regression on the scaled training features."""
-    train, _ = _train_test(prepare_training_sets(spark, data_dir), "scaled_features")
+    train, _ = _train_test(_own_scaled_sets(spark, data_dir, "fit_logistic"), "scaled_features")
     train = _fit_input(train, train.count())
     model = M.logistic("_x", "_label_d", max_iter=100).fit(train)
     train.unpersist()
@@ -122,7 +137,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1) on z-scored training features."""
-    train, _ = _train_test(standardize_features(spark, data_dir), "z_features")
+    train, _ = _train_test(_own_standardized_sets(spark, data_dir, "fit_logistic_l2"), "z_features")
     n = train.count()
     train = _fit_input(train, n)
     try:
@@ -146,27 +161,26 @@ def _fit_and_score(estimator, train: DataFrame, test: DataFrame, save_to: str |
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed 100-tree forest fitted on scaled train rows, scoring the test rows."""
-    train, test = _train_test(prepare_training_sets(spark, data_dir), "scaled_features")
+    train, test = _train_test(_own_scaled_sets(spark, data_dir, "fit_forest"), "scaled_features")
     est = M.forest("_x", "_label_d")
     return _fit_and_score(est, train, test, job_path(spark, data_dir, "models", "forest_only"))
 
 
 def fit_deep_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """500 deep trees on z-scored train rows, scoring the test rows."""
-    train, test = _train_test(standardize_features(spark, data_dir), "z_features")
+    train, test = _train_test(_own_standardized_sets(spark, data_dir, "fit_deep_forest"), "z_features")
     return _fit_and_score(M.deep_forest("_x", "_label_d"), train, test)
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (100 rounds, depth 6, step 0.3) on z-scored train rows."""
-    train, test = _train_test(standardize_features(spark, data_dir), "z_features")
+    train, test = _train_test(_own_standardized_sets(spark, data_dir, "fit_boosted_trees"), "z_features")
     return _fit_and_score(M.boosted("_x", "_label_d"), train, test)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy and hard-label ROC area of four classifiers on one split."""
-    z = write_parquet(standardize_features(spark, data_dir), job_path(spark, data_dir, "compare_models", "z"))
-    train, test = _train_test(z, "z_features")
+    train, test = _train_test(_own_standardized_sets(spark, data_dir, "compare_models"), "z_features")
     n_train = train.count()
     train = _fit_input(train, n_train)
     candidates = {
@@ -307,9 +321,10 @@ def _evaluate(scored: DataFrame, name: str, n_train: int, n_test: int) -> DataFr
     )
 
 
-def _publish(spark: SparkSession, data_dir: str, sets: DataFrame) -> dict:
-    """Fits both models on the training rows and saves scaler + model pipelines."""
-    scaler = PipelineModel.load(scaler_path(spark, data_dir))
+def _fit_both(spark: SparkSession, data_dir: str, job: str, paths: dict[str, str]) -> dict:
+    """Fits both models on the job's own training sets and saves each with its scaler to its path."""
+    sets = _own_scaled_sets(spark, data_dir, job)
+    scaler = PipelineModel.load(job_path(spark, data_dir, job, "scaler"))
     raw = sets.select("id", "split", "label", *[F.col("features")[i].alias(c) for i, c in enumerate(CORE_FEATURES)])
     prepared = M.with_double_label(scaler.transform(raw))
     train = prepared.where(F.col("split") == "train")
@@ -319,21 +334,20 @@ def _publish(spark: SparkSession, data_dir: str, sets: DataFrame) -> dict:
     train.unpersist()
     logistic_model = PipelineModel(list(scaler.stages) + [lr])
     forest_model = PipelineModel(list(scaler.stages) + [rf])
-    logistic_model.write().overwrite().save(logistic_path(spark, data_dir))
-    forest_model.write().overwrite().save(forest_path(spark, data_dir))
+    logistic_model.write().overwrite().save(paths["logistic"])
+    forest_model.write().overwrite().save(paths["forest"])
     return {"logistic": logistic_model, "forest": forest_model, "raw": raw}
 
 
 def train_publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains logistic regression and the forest, publishes them, reloads and reports holdout metrics."""
-    sets = prepare_training_sets(spark, data_dir)
-    fitted = _publish(spark, data_dir, sets)
-    raw = fitted["raw"]
+    paths = {"logistic": logistic_path(spark, data_dir), "forest": forest_path(spark, data_dir)}
+    raw = _fit_both(spark, data_dir, "train_publish", paths)["raw"]
     test = raw.where(F.col("split") == "test")
-    n_train = sets.where(F.col("split") == "train").count()
-    n_test = sets.where(F.col("split") == "test").count()
+    n_train = raw.where(F.col("split") == "train").count()
+    n_test = test.count()
     reports = []
-    for name, path in (("logistic", logistic_path(spark, data_dir)), ("forest", forest_path(spark, data_dir))):
+    for name, path in paths.items():
         reloaded = PipelineModel.load(path)
         # Holdout predictions are written once; every metric reads them.
         scored = write_parquet(M.positive_probability(reloaded.transform(test), ["id", "label"]),
@@ -343,12 +357,12 @@ def train_publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saves, reloads and compares both models' predictions on the test rows."""
-    sets = prepare_training_sets(spark, data_dir)
-    fitted = _publish(spark, data_dir, sets)
+    """Saves, reloads and compares both models' predictions on the test rows; the published models stay."""
+    paths = {name: job_path(spark, data_dir, "model_round_trip", name) for name in ("logistic", "forest")}
+    fitted = _fit_both(spark, data_dir, "model_round_trip", paths)
     test = fitted["raw"].where(F.col("split") == "test")
     out = None
-    for name, path in (("logistic", logistic_path(spark, data_dir)), ("forest", forest_path(spark, data_dir))):
+    for name, path in paths.items():
         before = M.positive_probability(fitted[name].transform(test), ["id"])
         after = M.positive_probability(PipelineModel.load(path).transform(test), ["id"]).select(
             "id", F.col("probability").alias("p2"), F.col("prediction").alias("y2"))

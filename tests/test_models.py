@@ -134,3 +134,13 @@ def test_fit_partitions_do_not_follow_the_cores(spark):
     fitting = TR._fit_input(spark.range(10), 1_000_000)
     assert fitting.rdd.getNumPartitions() == TR.FIT_PARTITIONS
     fitting.unpersist()
+
+
+def test_fits_leave_the_prepared_sets_and_the_published_models(spark, small_dir):
+    sets = TR.prepare_training_sets(spark, small_dir)
+    TR.train_publish_models(spark, small_dir)
+    before, published = sorted(sets.collect()), TR.published_forest(spark, small_dir).uid
+    for fit in (TR.fit_logistic, TR.fit_forest, TR.model_round_trip, TR.scale_without_centering):
+        fit(spark, small_dir)
+    assert sorted(sets.collect()) == before
+    assert TR.published_forest(spark, small_dir).uid == published
