@@ -5,7 +5,8 @@ mixture of languages: expectation-maximisation estimates each one's share of
 the text's trigrams. Languages then leave the mixture, smallest share first,
 while the likelihood loses less than the penalty for one more language, so a
 text in one language ends with one. The prediction is the language with the
-largest share.
+largest share. A text is in a known language unless clearly less than half of
+its trigrams are more frequent in the languages found than by chance.
 
 Defined results: a null text or one without a letter is ``und`` with score 0;
 equal texts get equal results; rows without a language teach nothing; with no
@@ -32,7 +33,6 @@ CELLS = 1 << 15
 SMOOTHING = 0.5
 ROUNDS = 12
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -70,8 +70,8 @@ class LanguageModel:
         smoothed = counts + SMOOTHING
         self.chances = smoothed / smoothed.sum(axis=1, keepdims=True)
 
-    def shares(self, text: str) -> dict[str, float]:
-        """Share of each language that the text is found to be written in."""
+    def infer(self, text: str) -> tuple[dict[str, float], bool]:
+        """Share of each language that the text is found to be written in, and whether they explain the text."""
         cells, counts = np.unique(trigram_cells(text), return_counts=True)
         chances, total = self.chances[:, cells], counts.sum()
         chosen = list(range(len(self.languages)))
@@ -82,15 +82,18 @@ class LanguageModel:
             if likelihood - next_likelihood > np.log(total):
                 break
             chosen, mixture, likelihood = [chosen[i] for i in fewer], next_mixture, next_likelihood
-        return {self.languages[i]: float(share) for i, share in zip(chosen, mixture)}
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The main language of a text and its share."""
-        if not self.languages or text is None or not _LETTER.search(text):
-            return UNKNOWN, 0.0
-        shares = self.shares(text)
+        explained = counts[mixture @ chances[chosen] > 1 / CELLS].sum()
+        # the square root of a count is two standard deviations of a fair coin's heads
+        is_known = explained >= total / 2 - np.sqrt(total)
+        return {self.languages[i]: float(share) for i, share in zip(chosen, mixture)}, bool(is_known)
+
+    def predict(self, text: str | None) -> tuple[str, float, dict[str, float], bool]:
+        """The main language of a text, its share, all shares, and whether these languages explain the text."""
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
+            return UNKNOWN, 0.0, {}, False
+        shares, is_known = self.infer(text)
         best = max(sorted(shares), key=shares.get)
-        return best, min(1.0, shares[best])
+        return best, min(1.0, shares[best]), shares, is_known
 
 
 def _fit_mixture(chances: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
@@ -112,15 +115,15 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
 
 def predict_language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
-    """Column struct(lang_pred, score) of each text."""
+    """Column struct(lang_pred, score, shares, is_known) of each text, as ``LanguageModel.predict`` returns them."""
     shared = spark.sparkContext.broadcast((model.languages, model.chances))
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, shares map<string, double>, is_known boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = LanguageModel.__new__(LanguageModel)
         known.languages, known.chances = shared.value
         for batch in batches:
-            yield pd.DataFrame([known.predict(x) for x in batch], columns=["lang_pred", "score"])
+            yield pd.DataFrame([known.predict(x) for x in batch], columns=["lang_pred", "score", "shares", "is_known"])
 
     return predict(text)
 
@@ -135,7 +138,7 @@ def is_held_out() -> Column:
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted language of every document, learned from those that are not held out."""
+    """Predicted language of every document, learned from those that are not held out, and all its languages' shares."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = train_language_model(docs.where(~is_held_out()))
     return docs.select("doc_id", is_held_out().alias("held_out"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import random
+
 import corpus_pipeline
 
 
@@ -17,3 +20,14 @@ def test_documents_stay_when_none_names_its_language(spark):
     rows = [(1, "some words", None), (2, "é", None), (3, "12 !?", None), (4, None, None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
+def test_texts_in_no_language_are_dropped_and_clean_ones_kept(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
+    docs = spark.read.parquet(path).select("doc_id", "text", "lang")
+    rng = random.Random(5)
+    noise = [(-1 - i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(n)), "en")
+             for i, n in enumerate((20, 200, 5000))]
+    made = spark.createDataFrame([*noise, (-10, "ok", None), (-11, "12 !?", None), (-12, None, None)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.unionByName(made), "").collect()}
+    assert {r.doc_id for r in docs.where(docs["text"].rlike(r"\p{L}")).collect()} | {-10} == kept
