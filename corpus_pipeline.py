@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlytics.llm.decontamination import find_contained
-from loanlytics.llm.language_id import UNKNOWN, has_letter, is_held_out, predict_language, train_language_model
+from loanlytics.llm.language_id import has_letter, is_held_out, predict_language, train_language_model
 from loanlytics.llm.ngram_join import link_similar
 from loanlytics.llm.piece_encoding import default_model_path, encode_text
 from loanlytics.llm.secret_scan import redact_secrets
@@ -22,7 +22,7 @@ from loanlytics.sources.workspace import job_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts without any language: null, empty, or without a letter.
+    """Drops texts in none of the languages that documents name: null, empty, without a letter, or random letters.
 
     When no document names its language, none is known to compare with, and
     every text with a letter stays.
@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = train_language_model(docs.where(~is_held_out()))
     if not model.languages:
         return docs.where(has_letter(F.col("text")))
-    return docs.where(predict_language(F.col("text"), model, spark)["lang_pred"] != UNKNOWN)
+    return docs.where(predict_language(F.col("text"), model, spark)["is_known"])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
