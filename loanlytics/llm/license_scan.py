@@ -1,9 +1,10 @@
 """Licence detection through a positional index of each notice's rarest words.
 
-Notices are short, so a notice is looked up by its words of highest inverse
-document frequency in the corpus at hand. Where such words stand in a text as
-far apart as they do in the notice, they agree on where the notice would
-start; the notice's key phrase must then stand there word for word. Nothing is
+A notice is known by its key phrase, which must stand word for word; the rest of
+its words may be edited or missing. It is looked up by the words of that phrase
+with the highest inverse document frequency in the corpus at hand: where they
+stand in a text as far apart as they do in the notice, they agree on where it
+would start, and the whole phrase is tested there. Nothing is
 joined or shuffled: a text is split once, and all further work follows the
 number of rare words that it holds.
 
@@ -42,6 +43,16 @@ NAMES = (
 GRANTS = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
            "and associated documentation files", "free of charge to any person obtaining a copy"),
+    Notice("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+           "general public license as published by the free software foundation",
+           "it under the terms of the gnu general public license"),
+    Notice("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation",
+           "lesser general public license"),
+    Notice("agpl", "under the terms of the gnu affero general public license as published by the free software foundation",
+           "affero general public license"),
+    Notice("zlib", "this software is provided as is without any express or implied warranty in no event will the authors "
+           "be held liable for any damages arising from the use of this software",
+           "in no event will the authors be held liable for any damages"),
     Notice("apache", "you may not use this file except in compliance with the license",
            "except in compliance with the license"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
@@ -74,12 +85,18 @@ def document_frequencies(words: DataFrame, notices: tuple[Notice, ...], column:
 
 
 def rare_words(notice: Notice, frequency: dict[str, int]) -> list[tuple[str, int]]:
-    """(word, position) of the notice's rarest words, of those that it has once."""
-    words = notice.text.split()
-    once = [(word, at) for at, word in enumerate(words) if words.count(word) == 1]
+    """(word, position in the notice) of the rarest words of its key phrase, of those that the phrase has once."""
+    key, offset = notice.key.split(), key_offset(notice)
+    once = [(word, offset + at) for at, word in enumerate(key) if key.count(word) == 1]
     return sorted(once, key=lambda x: (frequency[x[0]], x[1]))[:RARE_WORDS]
 
 
+def key_offset(notice: Notice) -> int:
+    """Where in the notice its key phrase starts."""
+    text, key = notice.text.split(), notice.key.split()
+    return next(i for i in range(len(text)) if text[i:i + len(key)] == key)
+
+
 def _starts(notice: Notice, rare: list[tuple[str, int]], words: Column, hits: Column) -> Column:
     """Where the notice starts in a text: its rare words agree, its key phrase is there."""
     def starts(word: str, at: int) -> Column:
@@ -88,8 +105,7 @@ def _starts(notice: Notice, rare: list[tuple[str, int]], words: Column, hits: Co
     agreed = starts(*rare[0])
     for word, at in rare[1:]:
         agreed = F.array_intersect(agreed, starts(word, at))
-    text, key = notice.text.split(), notice.key.split()
-    offset = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
+    key, offset = notice.key.split(), key_offset(notice)
 
     def has_key(start: Column) -> Column:
         test = F.lit(True)
