@@ -4,9 +4,9 @@ A notice is known by its key phrase, which must stand word for word; the rest of
 its words may be edited or missing. It is looked up by the words of that phrase
 with the highest inverse document frequency in the corpus at hand: where they
 stand in a text as far apart as they do in the notice, they agree on where it
-would start, and the whole phrase is tested there. Nothing is
-joined or shuffled: a text is split once, and all further work follows the
-number of rare words that it holds.
+would start, and the whole phrase is tested there. Nothing is joined or
+shuffled: a text is split once, and all further work follows the number of rare
+words that it holds.
 
 Defined results: a null text counts as empty, without words, places or labels;
 repeated rows get equal results; an empty table gives an empty result; other
