@@ -28,7 +28,9 @@ def skew_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inne
     joined by broadcasting the matching rows of ``small``, of which there
     are at most ``1 / min_share``, so a hot key is spread over all tasks of
     ``big`` instead of landing in one. All other rows use an ordinary
-    shuffle join. ``how`` is ``inner`` or ``left`` (``big`` on the left).
+    shuffle join, asked for by name: a well-compressed table looks small
+    enough by its files to be broadcast, and its rows then fill the driver.
+    ``how`` is ``inner`` or ``left`` (``big`` on the left).
 
     ``big`` is read four times and ``small`` twice, so both should be scans
     of stored tables (or cheap projections of them), not costly plans.
@@ -39,4 +41,5 @@ def skew_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inne
     big_hot = big.join(hot, key, "left_semi")
     big_rest = big.join(hot, key, "left_anti")
     small_hot = small.join(hot, key, "left_semi")
-    return big_hot.join(F.broadcast(small_hot), key, how).unionByName(big_rest.join(small, key, how))
+    return big_hot.join(F.broadcast(small_hot), key, how).unionByName(
+        big_rest.join(small.hint("merge"), key, how))

@@ -15,3 +15,13 @@ def test_skew_split_join_equals_plain_join(spark):
         got = sorted(skew_split_join(big, small, "k", how, min_share=0.1).collect(), key=str)
         assert got == want
     assert [r.k for r in hot_keys(big, "k", 0.1).collect()] == [1]
+
+
+def test_rows_of_ordinary_keys_are_not_broadcast(spark, tmp_path):
+    # Repeated values compress so well that a file of many rows looks small enough to broadcast.
+    spark.range(200_000).selectExpr("id % 1000 AS k", "1 AS v").write.parquet(f"{tmp_path}/big")
+    spark.range(1000).selectExpr("id AS k", "rand(1) AS w").write.parquet(f"{tmp_path}/small")
+    big, small = spark.read.parquet(f"{tmp_path}/big"), spark.read.parquet(f"{tmp_path}/small")
+    for how in ("inner", "left"):
+        plan = skew_split_join(big, small, "k", how)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
