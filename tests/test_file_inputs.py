@@ -11,7 +11,7 @@ from loanlytics.plans.training import published_forest
 from loanlytics.schemas import APPLICATION_SCHEMA, CREDIT_SCHEMA
 from loanlytics.sources.named_files import write_named_files
 from loanlytics.sources.sinks import write_csv
-from loanlytics.sources.tables import read_csv
+from loanlytics.sources.tables import read_csv, read_request_files
 
 # Text made up for the test, with all that CSV readers tend to change.
 ODD_TEXT = [None, "", " ", " both ends ", "a,b", 'say "hi"', '"', '""', "back\\slash", "\\", '\\"', "line\nbreak", "\r", "a\r\nb",
@@ -63,3 +63,11 @@ def test_each_uploaded_file_gets_a_decision_or_a_reason(spark, small_dir, tmp_pa
     assert found["good.json"].decision == found["lines.json"].decision and found["good.json"].decision in ("Approved", "Rejected")
     assert all(r.decision is None for r in found.values() if r.reason)
     assert spark.read.parquet(str(tmp_path / "out" / "decision_log")).count() == 2
+
+
+def test_uploads_are_opened_once(spark, tmp_path):
+    texts = [(f"a+b {i}%.json", "" if i % 2 else "{}") for i in range(6)]  # made up for the test
+    write_named_files(spark.createDataFrame(texts, "file_name string, text string"), str(tmp_path / "in"))
+    files = read_request_files(spark, str(tmp_path / "in"))
+    assert files._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert sorted((r.file_name, r.body) for r in files.collect()) == sorted(texts)
