@@ -144,3 +144,12 @@ def test_fits_leave_the_prepared_sets_and_the_published_models(spark, small_dir)
         fit(spark, small_dir)
     assert sorted(sets.collect()) == before
     assert TR.published_forest(spark, small_dir).uid == published
+
+
+def test_large_fits_keep_rows_with_like_features_together(spark):
+    rows = spark.range(500).selectExpr("id", "array(id * 7 % 500 + 0D) AS scaled_features")
+    for n_rows, order in ((1_000_000, "scaled_features"), (100_000, "id")):
+        fitting = TR._fit_input(rows, n_rows)
+        dealt = fitting.withColumn("part", F.spark_partition_id()).collect()
+        assert dealt == sorted(dealt, key=lambda r: (r.part, r[order]))
+        fitting.unpersist()
