@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from loanlytics.operators import deep_forest as DF
+from loanlytics.plans import training as TR
 
 
 def _rows(spark, n=1500):
@@ -39,3 +40,12 @@ def test_scores_do_not_depend_on_how_rows_are_dealt(spark):
         return {r.id: r.probability for r in found.collect()}
 
     assert scores(1) == scores(4)
+
+
+def test_comparison_takes_the_deep_forest_as_it_is_fitted_alone(spark, small_dir):
+    compared = {r.model: r for r in TR.compare_models(spark, small_dir).collect()}
+    assert set(compared) == {"logistic_l2", "forest", "deep_forest", "boosted"}
+    alone = TR.fit_deep_forest(spark, small_dir).groupBy("label", "prediction").count().collect()
+    counts = {(r.label, r.prediction): r["count"] for r in alone}
+    deep = compared["deep_forest"]
+    assert [deep.tn, deep.fp, deep.fn, deep.tp] == [counts.get(k, 0) for k in ((0, 0.0), (0, 1.0), (1, 0.0), (1, 1.0))]
