@@ -138,3 +138,13 @@ def test_unreadable_log_is_never_replaced(spark, small_dir, tmp_path):
         merge_into_relational_log(spark, str(tmp_path), log.limit(3))
     assert sorted((tmp_path / "version=1").rglob("*")) == before
     assert numbered_folders(spark, str(tmp_path), "version", "places/_SUCCESS") == [1]
+
+
+def _plan(capsys, df):
+    df.explain(True)
+    return capsys.readouterr().out
+
+
+def test_error_summary_filters_written_reasons_not_bodies(spark, small_dir, capsys):
+    # a filter on parsed fields would parse each body once for every field it names
+    assert "parse_json" not in _plan(capsys, RE.request_error_summary(spark, small_dir))
