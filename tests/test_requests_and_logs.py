@@ -148,3 +148,11 @@ def _plan(capsys, df):
 def test_error_summary_filters_written_reasons_not_bodies(spark, small_dir, capsys):
     # a filter on parsed fields would parse each body once for every field it names
     assert "parse_json" not in _plan(capsys, RE.request_error_summary(spark, small_dir))
+
+
+def test_enrichment_writes_parsed_requests_before_it_filters_them(spark, small_dir):
+    RE.enrich_requests_with_history(spark, small_dir)
+    written = spark.read.parquet(RE.job_path(spark, small_dir, "enrich_requests", "requests"))
+    counted = RE.tables.scoring_requests(spark, small_dir).select("request_id").distinct()
+    assert written.count() == counted.count()
+    assert written.where(~F.col("valid")).count() > 0
