@@ -28,3 +28,19 @@ def test_repeated_rows_and_gaps_change_nothing(spark):
     repeated = spark.createDataFrame(rows * 2, schema)
     assert sorted(portfolio.H.vintage_overdue_rates(repeated).collect()) == sorted(
         portfolio.H.vintage_overdue_rates(once).collect())
+
+
+def test_moves_across_month_sets(spark):
+    # made-up months on both sides of where one set of 64 months ends and the next begins
+    rows = [(1, m, s) for m, s in [(-65, "0"), (-64, "1"), (-1, "1"), (0, "C"), (0, "2"), (63, "X"), (64, "C"), (66, "C")]]
+    credit = spark.createDataFrame(rows, "id bigint, months_balance int, status string")
+    moves = {(r.from_status, r.to_status): (r.n, r.share) for r in portfolio.H.status_roll_rates(credit).collect()}
+    assert moves == {("0", "1"): (1, 1.0), ("1", "2"): (1, 1.0), ("X", "C"): (1, 1.0)}
+
+
+def test_long_histories_move_as_sets(spark):
+    # 64 months of one status are a single row of the grouped history
+    credit = spark.createDataFrame([(i, m, "0") for i in (1, 2) for m in range(-64, 0)] * 2,
+                                   "id bigint, months_balance int, status string")
+    assert portfolio.H.month_sets(credit, "id", "status").count() == 2
+    assert [tuple(r) for r in portfolio.H.status_roll_rates(credit).collect()] == [("0", "0", 126, 1.0)]
