@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -109,3 +110,13 @@ def test_hot_id_matches_a_cold_copy(spark):
 def test_label_expression_handles_odd_codes(spark):
     df = spark.createDataFrame([("0",), ("5",), ("C",), ("c",), ("X",), (None,), (" C",)], "s string")
     assert [r.l for r in df.select(status_label(F.col("s")).alias("l")).collect()] == [0, 0, 1, None, None, None, None]
+
+
+def test_distinct_months_are_counted_from_sets(spark):
+    months = [-2147483648, -65, -64, -64, -63, -1, 0, 63, 64, 2147483647, None]
+    credit = spark.createDataFrame([(1, m, "0") for m in months] + [(2, None, "C")], "id long, months_balance int, status string")
+    counted = history_stats(credit).select("id", "n_months")
+    assert {r.id: r.n_months for r in counted.collect()} == {1: 9, 2: 0}
+    # nothing is grouped by single months, of which a long history has many
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", counted._jdf.queryExecution().executedPlan().toString())
+    assert keys and not [k for k in keys if re.search(r"(^|, )months_balance#", k)]
