@@ -44,3 +44,12 @@ def test_long_histories_move_as_sets(spark):
                                    "id bigint, months_balance int, status string")
     assert portfolio.H.month_sets(credit, "id", "status").count() == 2
     assert [tuple(r) for r in portfolio.H.status_roll_rates(credit).collect()] == [("0", "0", 126, 1.0)]
+
+
+def test_settled_months_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(portfolio.H, "ROWS_PER_TASK", 10)
+    loads = spark.createDataFrame([(i, m, "0", None) for i in range(40) for m in range(10)],
+                                  "id bigint, months_balance int, status string, loaded_at timestamp")
+    settled = portfolio.H.settled_months(loads)
+    assert settled.rdd.getNumPartitions() == 40
+    assert settled.count() == 400
