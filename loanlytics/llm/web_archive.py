@@ -59,6 +59,23 @@ def base32_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def packed(text: Column) -> Column:
+    """Compressed bytes of a text column, to take through a shuffle; whole pages shrink far more than Spark's own blocks."""
+    @F.pandas_udf("binary")
+    def compress(payloads: pd.Series) -> pd.Series:
+        return payloads.map(zlib.compress)
+
+    return compress(text.cast("binary"))
+
+
+def unpacked(data: Column) -> Column:
+    @F.pandas_udf("binary")
+    def decompress(payloads: pd.Series) -> pd.Series:
+        return payloads.map(zlib.decompress)
+
+    return decompress(data).cast("string")
+
+
 def _records(pages: DataFrame) -> DataFrame:
     """One WARC record per page as text, without its end mark."""
     payload = F.coalesce("html", F.lit(""))
@@ -67,7 +84,8 @@ def _records(pages: DataFrame) -> DataFrame:
         "least < refers_to").select("sha1", "refers_to")
     # only ids and digests are shuffled by digest; pages meet the few revisits by their id
     revisits = pages.select("page_id", "sha1").join(copies, "sha1").where("page_id < refers_to").distinct()
-    typed = pages.join(revisits, ["page_id", "sha1"], "left")
+    typed = pages.withColumn("payload", packed(F.col("payload"))).join(revisits, ["page_id", "sha1"], "left").withColumn(
+        "payload", unpacked(F.col("payload")))
 
     @F.pandas_udf("string")
     def base32(digests: pd.Series) -> pd.Series:
