@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanlytics.operators.batched_logistic import fit_together, score_held_out
+from loanlytics.operators.batched_logistic import _sums, fit_together, score_held_out
 from loanlytics.plans import training
 
 COLUMNS = ["a", "b", "twice_a", "constant"]
@@ -84,3 +84,12 @@ def test_cross_validation_covers_every_training_row_once(spark, small_dir):
     assert all(r.n_train + r.n_valid == n and 0 <= r.auc <= 1 for r in folds)
     assert found["mean"].auc == pytest.approx(sum(r.auc for r in folds) / 5)
     assert training.split_exact(spark, small_dir).where(F.col("split") == "train").count() == n
+
+
+def test_curvature_is_summed_only_for_fits_that_move_far(spark):
+    rows = spark.createDataFrame(made_up_rows(), "id int, a double, b double, twice_a double, constant double, label int, fold int")
+    settled, = fit_together(rows, COLUMNS, [(1.0, "l2")])
+    size = len(COLUMNS) + 1
+    assert len(_sums(rows, COLUMNS, "label", {0: settled})[0]) == 1 + size
+    settled.far = True
+    assert len(_sums(rows, COLUMNS, "label", {0: settled})[0]) == 1 + size + size * (size + 1) // 2
